@@ -49,4 +49,9 @@ def reference_sql(name: str) -> str:
     visit(name)
     ctes = [f"{n} AS (\n{_body(_text(n))}\n)" for n in order[:-1]]
     final = _body(_text(name))
-    return ("WITH " + ",\n".join(ctes) + "\n" + final) if ctes else final
+    if not ctes:
+        return final
+    if final[:5].upper() == "WITH ":
+        # The relation has its own common table expressions: continue the list.
+        return "WITH " + ",\n".join(ctes) + ",\n" + final[5:]
+    return "WITH " + ",\n".join(ctes) + "\n" + final
