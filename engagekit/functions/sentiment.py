@@ -42,10 +42,15 @@ def score_tokens(text: str | Column) -> Column:
     return F.split(t, SCORE_SPLIT_PATTERN)
 
 
-def lexicon_score(text: str | Column, lexicon_map: str | Column) -> Column:
-    """Score of ``text`` given a map word -> struct(valence, is_negator)."""
+def lexicon_score(words: str | Column, lexicon_map: str | Column) -> Column:
+    """Score of the scoring tokens ``words`` (see :func:`score_tokens`) given a
+    map word -> struct(valence, is_negator).
+
+    ``words`` should be a column reference, not an expression: the lambda
+    looks back one token, and an inline expression would be re-evaluated for
+    every token."""
     lex = col_(lexicon_map)
-    words = score_tokens(text)
+    words = col_(words)
 
     def signed(word, i):
         valence = F.coalesce(lex[word]["valence"], F.lit(0)).cast("bigint")
@@ -75,5 +80,7 @@ class LexiconScorer:
         self.lexicon = lexicon
 
     def __call__(self, df: DataFrame, text_col: str = "comment_text") -> DataFrame:
-        attached = df.crossJoin(F.broadcast(lexicon_row(self.lexicon)))
-        return attached.withColumn("sentiment_score", lexicon_score(text_col, "_lexicon")).drop("_lexicon")
+        attached = (df.crossJoin(F.broadcast(lexicon_row(self.lexicon)))
+                    .withColumn("_words", score_tokens(text_col)))
+        return (attached.withColumn("sentiment_score", lexicon_score("_words", "_lexicon"))
+                .drop("_lexicon", "_words"))
