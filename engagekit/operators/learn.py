@@ -1,8 +1,11 @@
 """Human sentiment labels, lexicon evaluation and a trained comment classifier.
 
-The classifier is a Spark ML pipeline trained on human labels: word and
-word-pair counts hashed into a sparse vector, TF-IDF weighting, the lexicon
-score as one more feature, and multinomial logistic regression. As a scorer
+The classifier is a Spark ML pipeline trained on human labels: features of
+the text (the lexicon score and its label, and optionally which words the
+text contains, hashed into a sparse vector) fed to multinomial logistic
+regression. On the labelled data here, word features over-fit the few
+thousand examples and lose accuracy against the lexicon, so by default the
+model learns only how lexicon evidence maps to human judgments. As a scorer
 it returns P(positive) - P(negative), a score in [-1, 1].
 """
 
@@ -10,8 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer,
-                                VectorAssembler)
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from engagekit.operators.dedupe import keep_first
 from engagekit.operators.scoring import comment_versions, is_blank, latest_versions
 
 LABEL_VALUES = ("positive", "neutral", "negative")
-HASH_FEATURES = 1 << 16
+HASH_FEATURES = 1 << 12
 
 
 def human_labels(labels: DataFrame) -> DataFrame:
@@ -60,28 +62,33 @@ def is_test(comment_key: str = "comment_key") -> F.Column:
     return F.substring(F.col(comment_key), 1, 1).isin("0", "1", "2")
 
 
-def classifier_pipeline() -> Pipeline:
-    tokens = RegexTokenizer(inputCol="comment_text", outputCol="_tokens", pattern=SCORE_SPLIT_PATTERN,
-                            gaps=True, toLowercase=True)
-    pairs = NGram(n=2, inputCol="_tokens", outputCol="_pairs")
-    tf_words = HashingTF(inputCol="_tokens", outputCol="_tf_words", numFeatures=HASH_FEATURES)
-    tf_pairs = HashingTF(inputCol="_pairs", outputCol="_tf_pairs", numFeatures=HASH_FEATURES)
-    idf_words = IDF(inputCol="_tf_words", outputCol="_idf_words")
-    idf_pairs = IDF(inputCol="_tf_pairs", outputCol="_idf_pairs")
-    features = VectorAssembler(inputCols=["_idf_words", "_idf_pairs", "lexicon_score"], outputCol="_features")
-    index = StringIndexer(inputCol="human_label", outputCol="_label", stringOrderType="alphabetAsc")
-    lr = LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial", regParam=0.01,
-                            elasticNetParam=0.0, maxIter=200)
-    return Pipeline(stages=[tokens, pairs, tf_words, tf_pairs, idf_words, idf_pairs, features, index, lr])
+def classifier_pipeline(word_features: bool = False, reg: float = 0.01) -> Pipeline:
+    lexicon_cols = ["lexicon_score", "lexicon_positive", "lexicon_negative"]
+    stages = []
+    if word_features:
+        stages.append(RegexTokenizer(inputCol="comment_text", outputCol="_tokens", pattern=SCORE_SPLIT_PATTERN,
+                                     gaps=True, toLowercase=True))
+        stages.append(HashingTF(inputCol="_tokens", outputCol="_words", numFeatures=HASH_FEATURES, binary=True))
+        lexicon_cols = ["_words"] + lexicon_cols
+    stages.append(VectorAssembler(inputCols=lexicon_cols, outputCol="_features"))
+    stages.append(StringIndexer(inputCol="human_label", outputCol="_label", stringOrderType="alphabetAsc"))
+    stages.append(LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
+                                     regParam=reg, elasticNetParam=0.0, maxIter=100))
+    return Pipeline(stages=stages)
 
 
 def with_lexicon_feature(df: DataFrame, lexicon: DataFrame) -> DataFrame:
     scored = LexiconScorer(lexicon)(df, "comment_text")
-    return scored.withColumnRenamed("sentiment_score", "lexicon_score")
+    s = F.col("sentiment_score")
+    return scored.select(*df.columns, s.alias("lexicon_score"),
+                         (s > 0.2).cast("double").alias("lexicon_positive"),
+                         (s < -0.2).cast("double").alias("lexicon_negative"))
 
 
-def train(examples: DataFrame, lexicon: DataFrame) -> PipelineModel:
-    return classifier_pipeline().fit(with_lexicon_feature(examples, lexicon))
+def train(examples: DataFrame, lexicon: DataFrame, word_features: bool = False) -> PipelineModel:
+    """Fit the pipeline; the featurized examples are checkpointed first so the
+    optimizer's passes do not recompute them."""
+    return classifier_pipeline(word_features).fit(with_lexicon_feature(examples, lexicon).checkpoint())
 
 
 def _labels_of(model: PipelineModel) -> list[str]:
