@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from engagekit.functions.columns import (preview_always_ellipsis, preview_if_longer, preview_one_line,
                                          ratio)
+from engagekit.operators.marts import comment_sentiment_summary
 
 LABELS = ("positive", "neutral", "negative")
 COUNTER_METRICS = ("like_count", "view_count", "comment_count")
@@ -96,8 +97,9 @@ def filter_posts(feed: DataFrame, window: DataFrame, platforms: Sequence[str] |
 
 
 def for_posts(rows: DataFrame, posts: DataFrame) -> DataFrame:
-    """Rows (comments or summary rows) of the given posts only."""
-    return rows.join(posts.select("post_key").distinct(), "post_key", "left_semi")
+    """Rows (comments or summary rows) of the given posts only (a semi join,
+    so repeated keys on the right never duplicate rows)."""
+    return rows.join(posts.select("post_key"), "post_key", "left_semi")
 
 
 def filter_options(feed: DataFrame) -> DataFrame:
@@ -255,13 +257,19 @@ def sentiment_leaders(totals: DataFrame, feed: DataFrame) -> DataFrame:
         preview_one_line("post_description", 150).alias("preview"))
 
 
-def top_posts(feed: DataFrame, dominant: DataFrame, by: str = "like_count", k: int = 10) -> DataFrame:
+def top_posts(feed: DataFrame, fct_comments: DataFrame, by: str = "like_count", k: int = 10) -> DataFrame:
     """The ``k`` posts with the largest ``by`` (NULLs left out, ties to the
-    smallest post key), ranked, with dominant sentiment and a caption preview."""
+    smallest post key), ranked, with dominant sentiment and a caption preview.
+
+    Comments are cut to the ``k`` winners with a broadcast semi join before
+    their daily summary and dominant label are computed, so only the
+    winners' comments are aggregated."""
     top = (feed.where(F.col(by).isNotNull())
            .orderBy(F.col(by).desc(), F.col("post_key").asc()).limit(k))
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col(by).desc(), F.col("post_key"))))
-    labels = dominant.join(F.broadcast(ranked.select("post_key")), "post_key", "left_semi")
+    winners = F.broadcast(ranked.select("post_key"))
+    their_comments = fct_comments.join(winners, "post_key", "left_semi")
+    labels = post_dominant_sentiment(comment_sentiment_summary(their_comments))
     joined = ranked.join(labels, "post_key", "left")
     return joined.select(
         F.col("rank").cast("int").alias("rank"), "post_key", "platform", "username", "like_count",

@@ -121,7 +121,7 @@ def sentiment_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _top_posts(spark: SparkSession, tables_dir: str, by: str, k: int) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return r.top_posts(t.feed, r.post_dominant_sentiment(t.feed_summary), by, k)
+    return r.top_posts(t.feed, t.comments, by, k)
 
 
 def top_posts_by_likes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
