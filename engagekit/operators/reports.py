@@ -275,7 +275,7 @@ def top_posts(feed: DataFrame, fct_comments: DataFrame, by: str = "like_count",
         F.col("rank").cast("int").alias("rank"), "post_key", "platform", "username", "like_count",
         _z("comment_count").cast("bigint").alias("comment_count"), "view_count",
         F.coalesce(F.col("dominant_sentiment"), F.lit("unscored")).alias("dominant_sentiment"),
-        preview_one_line("post_description", 200).alias("preview"))
+        preview_one_line("post_description", 200).alias("preview")).orderBy("rank")
 
 
 def account_engagement_summary(feed: DataFrame, post_totals: DataFrame) -> DataFrame:
