@@ -68,9 +68,16 @@ def ntz(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+# Largest epoch second still inside year 9999; larger values are treated as missing.
+MAX_EPOCH_SECONDS = 253_402_300_799
+
+
 def epoch_to_ntz(seconds: str | Column) -> Column:
-    """Epoch seconds to a UTC wall-clock timestamp, independent of the session zone."""
-    return F.timestamp_add("SECOND", col_(seconds), ntz("1970-01-01 00:00:00"))
+    """Epoch seconds to a UTC wall-clock timestamp, independent of the session
+    zone; NULL for values outside years 0001-9999."""
+    s = col_(seconds)
+    in_range = F.abs(s) <= MAX_EPOCH_SECONDS
+    return F.when(in_range, F.timestamp_add("SECOND", s, ntz("1970-01-01 00:00:00")))
 
 
 # --- sentiment buckets ---------------------------------------------------

@@ -14,7 +14,7 @@ their exact JSON while id and username paths are read from the variant.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import json_string, ntz, usable_id
@@ -40,8 +40,6 @@ INSTAGRAM_USER_ITEM_USERNAME = "username"
 UNKNOWN_USER = "unknown"
 # Comment tags naming the post a comment was collected for.
 PARENT_TAG = {"tiktok": "_related_post_id", "instagram": "_related_post_shortcode"}
-KIND_ORDER = {"user": 0, "post": 1, "comment": 2}
-KINDS = ("user", "post", "comment")
 
 
 def _object(v: Column) -> Column:
@@ -109,8 +107,9 @@ def with_profile_attached(items: DataFrame) -> DataFrame:
     fields = _object(F.col("v"))
     attached = F.map_concat(F.map_filter(fields, lambda k, _: k != "user"),
                             F.create_map(F.lit("user"), F.col("profile")))
-    payload = F.when(is_ig_post & has_profile & fields.isNotNull(), F.to_json(attached)).otherwise(F.to_json("v"))
-    return items.withColumn("payload", payload).withColumn("pv", F.parse_json("payload"))
+    replace = is_ig_post & has_profile & fields.isNotNull()
+    df = items.withColumn("payload", F.when(replace, F.to_json(attached)).otherwise(F.to_json("v")))
+    return df.withColumn("pv", F.when(replace, F.parse_json("payload")).otherwise(F.col("v")))
 
 
 def _first_present(values: list[Column]) -> Column:
@@ -220,7 +219,6 @@ def link_comments(items: DataFrame) -> DataFrame:
 def cap_per_parent(items: DataFrame, n: int = 10) -> DataFrame:
     """At most the first ``n`` posts per fetch and the first ``n`` comments per
     parent tag within a fetch (a missing tag is its own group); user items stay."""
-    from pyspark.sql import Window
     v = F.col("v")
     tag = F.when(F.col("platform") == "tiktok", json_string(v, PARENT_TAG["tiktok"])) \
         .otherwise(json_string(v, PARENT_TAG["instagram"]))

@@ -23,7 +23,6 @@ from engagekit.functions.sentiment import SCORE_SPLIT_PATTERN, LexiconScorer
 from engagekit.operators.dedupe import keep_first
 from engagekit.operators.scoring import comment_versions, is_blank, latest_versions
 
-LABEL_VALUES = ("positive", "neutral", "negative")
 HASH_FEATURES = 1 << 12
 
 
