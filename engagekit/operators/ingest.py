@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import json_string, ntz, usable_id
-from engagekit.operators.dedupe import keep_first
+from engagekit.operators.dedupe import keep_first, without_known_keys
 
 SUPPORTED_PLATFORMS = ("tiktok", "instagram")
 EVENT_PREFIX = {"tiktok": "tiktok", "instagram": "ig"}
@@ -160,8 +160,9 @@ def dedupe_batch(events: DataFrame) -> DataFrame:
 
 
 def unseen_events(batch: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Batch events whose id bronze does not hold yet."""
-    return batch.join(bronze.select("event_id"), "event_id", "left_anti")
+    """Batch events whose id bronze does not hold yet (bronze is filtered by
+    the batch's ids where it is read, not shuffled, when the batch is small)."""
+    return without_known_keys(batch, bronze, "event_id")
 
 
 def new_bronze_rows(landing: DataFrame, bronze: DataFrame, now: str | Column) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from engagekit.functions.columns import epoch_to_ntz, json_long, json_string, parse_payload, sentiment_label
 from engagekit.functions.sentiment import LexiconScorer
 from engagekit.functions.text import with_word_tokens
-from engagekit.operators.dedupe import keep_first
+from engagekit.operators.dedupe import keep_first, without_known_keys
 from engagekit.operators.scoring import is_blank
 from engagekit.sources.store import new_run_dir
 from engagekit.sources.tables import BRONZE_SCHEMA, read_table
@@ -50,9 +50,12 @@ def bronze_stream_job(spark: SparkSession, bronze_dir: str, bronze_glob: str | N
     def process(batch: DataFrame, batch_id: int) -> None:
         firsts = keep_first(batch, ["event_id"],
                             [F.col("ingested_at").asc_nulls_last(), F.col("raw_payload").asc_nulls_last()])
-        new = firsts.join(seen.read(before=batch_id), "event_id", "left_anti")
-        seen.write(new.select("event_id"), batch_id)
-        partials.write(partial(comment_facts(new)), batch_id)
+        new = without_known_keys(firsts, seen.read(before=batch_id), "event_id").persist()
+        try:
+            seen.write(new.select("event_id"), batch_id)
+            partials.write(partial(comment_facts(new)), batch_id)
+        finally:
+            new.unpersist()
 
     reader = spark.readStream.schema(BRONZE_SCHEMA)
     if bronze_glob:

@@ -41,6 +41,13 @@ def landing_stream_job(spark: SparkSession, landing_dir: str, landing_glob: str
     scorer = LexiconScorer(lexicon)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            load_and_score(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def load_and_score(batch: DataFrame, batch_id: int) -> None:
         newest = batch.agg(F.max("landed_at").alias("t")).first()["t"]
         if newest is None:
             return
