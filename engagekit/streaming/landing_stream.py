@@ -60,8 +60,7 @@ def landing_stream_job(spark: SparkSession, landing_dir: str, landing_glob: str
         versions = scoring.comment_versions(bronze_now)
         if batch_id > 0:
             # Only keys this batch delivered can have become unscored.
-            touched = scoring.comment_versions(appended.read(before=batch_id + 1).where(
-                F.col("ingested_at") == F.lit(now).cast("timestamp_ntz"))).select("comment_key").distinct()
+            touched = scoring.comment_versions(appended.read_batch(batch_id)).select("comment_key").distinct()
             versions = versions.join(touched, "comment_key", "left_semi")
         cache = _union([cache_seed.select(*scoring.SCORE_COLUMNS), scores.read(before=batch_id)])
         latest = scoring.latest_versions(versions).where(~scoring.is_blank("comment_text"))

@@ -29,6 +29,10 @@ class BatchTable:
             df = df.where(F.col("batch_id") < before)
         return df.drop("batch_id")
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """Rows written by batch ``batch_id`` alone."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={batch_id}")
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
