@@ -38,6 +38,8 @@ USERNAME_PATHS = {
 }
 INSTAGRAM_USER_ITEM_USERNAME = "username"
 UNKNOWN_USER = "unknown"
+# Declared type of each body field; anything else in a body is ignored.
+BODY_FIELDS = {"posts": "array<variant>", "comments": "array<variant>", "user": "variant"}
 # Comment tags naming the post a comment was collected for.
 PARENT_TAG = {"tiktok": "_related_post_id", "instagram": "_related_post_shortcode"}
 
@@ -50,14 +52,12 @@ def _object(v: Column) -> Column:
 def parsed_fetches(landing: DataFrame) -> DataFrame:
     """Landing rows with the body parsed: ``body_v`` (variant or NULL), the
     item arrays and the profile object."""
-    v = F.try_parse_json(F.col("body"))
-    return landing.withColumn("body_v", v).select(
-        "fetch_id", "platform", "target", "landed_at", "body_v",
-        _object(F.col("body_v")).isNotNull().alias("is_object"),
-        F.try_variant_get(F.col("body_v"), "$.posts", "array<variant>").alias("posts"),
-        F.try_variant_get(F.col("body_v"), "$.comments", "array<variant>").alias("comments"),
-        F.try_variant_get(F.col("body_v"), "$.user", "variant").alias("profile"),
-    )
+    body = F.col("body_v")
+    fields = [F.try_variant_get(body, f"$.{name}", type_).alias("profile" if name == "user" else name)
+              for name, type_ in BODY_FIELDS.items()]
+    return landing.withColumn("body_v", F.try_parse_json(F.col("body"))).select(
+        "fetch_id", "platform", "target", "landed_at", "body_v", _object(body).isNotNull().alias("is_object"),
+        *fields)
 
 
 def _has_profile(profile: Column) -> Column:
