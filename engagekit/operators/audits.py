@@ -35,11 +35,14 @@ def bronze_quality_checks(bronze: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(bronze: DataFrame) -> DataFrame:
-    """Events delivered more than once, with how many distinct payloads."""
+    """Events delivered more than once, with how many distinct payloads.
+
+    Payloads are compared by their SHA-256 digest, so the distinct count
+    shuffles 32-byte digests instead of whole JSON texts."""
     agg = bronze.groupBy("event_id").agg(
         F.min("platform").alias("platform"), F.min("entity_type").alias("entity_type"),
         F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct("raw_payload").alias("distinct_payloads"),
+        F.count_distinct(F.unhex(F.sha2("raw_payload", 256))).alias("distinct_payloads"),
         F.min("ingested_at").alias("first_ingested_at"), F.max("ingested_at").alias("last_ingested_at"))
     return agg.where(F.col("deliveries") > 1).select(
         "event_id", "platform", "entity_type", "deliveries", F.col("distinct_payloads").cast("bigint"),

@@ -50,10 +50,12 @@ def confusion(human: DataFrame, predicted: DataFrame) -> DataFrame:
 
 
 def labelled_examples(bronze: DataFrame, labels: DataFrame) -> DataFrame:
-    """Comments with a human label and a non-blank latest text."""
-    latest = latest_versions(comment_versions(bronze)).where(~is_blank("comment_text"))
-    return latest.select("comment_key", "comment_text").join(
-        human_labels(labels).select("comment_key", "human_label"), "comment_key", "inner")
+    """Comments with a human label and a non-blank latest text (only labelled
+    comments' versions are deduplicated)."""
+    human = human_labels(labels).select("comment_key", "human_label")
+    versions = comment_versions(bronze).join(human.select("comment_key"), "comment_key", "left_semi")
+    latest = latest_versions(versions).where(~is_blank("comment_text"))
+    return latest.select("comment_key", "comment_text").join(human, "comment_key", "inner")
 
 
 def is_test(comment_key: str = "comment_key") -> F.Column:

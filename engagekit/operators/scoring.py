@@ -67,9 +67,16 @@ def score_rows(rows: DataFrame, scorer: Scorer, now: str) -> DataFrame:
     )
 
 
-def comment_sentiment(bronze: DataFrame, scorer: Scorer, now: str) -> DataFrame:
-    """Full build: latest version of every comment with non-blank text, scored."""
-    latest = latest_versions(comment_versions(bronze))
+def comment_sentiment(bronze: DataFrame, scorer: Scorer, now: str, keys: DataFrame | None = None) -> DataFrame:
+    """Full build: latest version of every comment with non-blank text, scored.
+
+    With ``keys`` (a frame of comment_key), only those comments are built:
+    all their versions are kept before the latest is chosen, so the result
+    equals the full build restricted to them, without scoring the rest."""
+    versions = comment_versions(bronze)
+    if keys is not None:
+        versions = versions.join(keys.select("comment_key"), "comment_key", "left_semi")
+    latest = latest_versions(versions)
     return score_rows(latest.where(~is_blank("comment_text")), scorer, now)
 
 

@@ -22,8 +22,9 @@ log = logging.getLogger(__name__)
 def evaluate_lexicon_against_labels(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
     """Confusion table of lexicon labels against human majority labels."""
     t = Tables(spark, tables_dir)
-    predicted = scoring.comment_sentiment(t.bronze, t.scorer, now)
-    return learn.confusion(learn.human_labels(t.labels), predicted)
+    human = learn.human_labels(t.labels)
+    predicted = scoring.comment_sentiment(t.bronze, t.scorer, now, keys=human)
+    return learn.confusion(human, predicted)
 
 
 def train_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
