@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from engagekit.functions.sentiment import LexiconScorer
 from engagekit.operators import marts, reports, staging
-from engagekit.sources.tables import read_table
+from engagekit.sources.tables import read_table, spread
 
 DEFAULT_NOW = "2025-07-12 00:00:00"
 
@@ -30,7 +30,7 @@ class Tables:
     # stored inputs
     @cached_property
     def bronze(self) -> DataFrame:
-        return self.table("raw_social_events")
+        return spread(self.table("raw_social_events"))
 
     @cached_property
     def cache(self) -> DataFrame:
@@ -38,7 +38,7 @@ class Tables:
 
     @cached_property
     def landing(self) -> DataFrame:
-        return self.table("landing_fetches")
+        return spread(self.table("landing_fetches"))
 
     @cached_property
     def lexicon(self) -> DataFrame:
