@@ -48,17 +48,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files split into fewer
-    partitions than there are cores (a few large row groups), so per-row work
-    such as JSON parsing does not run in one task. Inputs that already split
-    widely, as any large table does, are returned unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a table of kind ``name`` stored at an explicit path."""
     return spark.read.schema(SCHEMAS[name]).parquet(path)
