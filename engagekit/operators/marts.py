@@ -51,15 +51,17 @@ def fct_social_posts(tt_posts: DataFrame, ig_posts: DataFrame) -> DataFrame:
 
 def conform_comments(tt_comments: DataFrame, ig_comments: DataFrame) -> DataFrame:
     """Both platforms' comment views in one shape. TikTok has no parent,
-    pinned or liked-by-owner values in the fact (its reply id stays in staging)."""
+    pinned or liked-by-owner values in the fact (its reply id stays in staging);
+    Instagram comments carry no language."""
     cols = ["comment_id", "post_id", "user_id", "author_username", "comment_text", "created_at",
             "comment_like_count", "reply_count"]
     tt = tt_comments.select(
         F.lit("tiktok").alias("platform"), *cols, _null("string").alias("parent_comment_id"),
-        _null("boolean").alias("is_pinned"), _null("boolean").alias("is_liked_by_post_owner"), "ingested_at")
+        _null("boolean").alias("is_pinned"), _null("boolean").alias("is_liked_by_post_owner"), "language",
+        "ingested_at")
     ig = ig_comments.select(
         F.lit("instagram").alias("platform"), *cols, "parent_comment_id", "is_pinned",
-        "is_liked_by_post_owner", "ingested_at")
+        "is_liked_by_post_owner", _null("string").alias("language"), "ingested_at")
     return tt.unionByName(ig).withColumn("comment_key", surrogate_key("platform", "comment_id"))
 
 
@@ -93,6 +95,23 @@ def fct_social_comments(tt_comments: DataFrame, ig_comments: DataFrame, scores:
     )
 
 
+def sentiment_by_language(tt_comments: DataFrame, ig_comments: DataFrame, scores: DataFrame) -> DataFrame:
+    """Sentiment mix of the latest version of every comment per platform and
+    comment language ('unknown' when the platform gives none), from the
+    cached scores: comments, scored comments, label counts and mean score."""
+    latest = latest_comments(tt_comments, ig_comments).select(
+        "comment_key", "platform", F.coalesce(F.col("language"), F.lit("unknown")).alias("language"))
+    joined = latest.join(scores.select("comment_key", "sentiment_score", "sentiment_label"), "comment_key", "left")
+    label = F.col("sentiment_label")
+    return joined.groupBy("platform", "language").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_if(label.isNotNull()).alias("scored_comments"),
+        F.count_if(label == "positive").alias("positive_count"),
+        F.count_if(label == "neutral").alias("neutral_count"),
+        F.count_if(label == "negative").alias("negative_count"),
+        F.round(F.avg(F.when(label.isNotNull(), F.col("sentiment_score"))), 4).alias("avg_sentiment_score"))
+
+
 def comment_sentiment_summary(fct_comments: DataFrame) -> DataFrame:
     """Daily sentiment summary per (post, platform, comment day).
 

@@ -8,12 +8,12 @@ SELECT * EXCLUDE (rn) FROM (
     SELECT md5('tiktok-' || coalesce(comment_id, '__null__')) AS comment_key, 'tiktok' AS platform,
            comment_id, post_id, user_id, author_username, comment_text, created_at, comment_like_count,
            reply_count, CAST(NULL AS VARCHAR) AS parent_comment_id, CAST(NULL AS BOOLEAN) AS is_pinned,
-           CAST(NULL AS BOOLEAN) AS is_liked_by_post_owner, ingested_at
+           CAST(NULL AS BOOLEAN) AS is_liked_by_post_owner, language, ingested_at
     FROM stg_tiktok_comments
     UNION ALL
     SELECT md5('instagram-' || coalesce(comment_id, '__null__')), 'instagram', comment_id, post_id, user_id,
            author_username, comment_text, created_at, comment_like_count, reply_count, parent_comment_id,
-           is_pinned, is_liked_by_post_owner, ingested_at
+           is_pinned, is_liked_by_post_owner, CAST(NULL AS VARCHAR), ingested_at
     FROM stg_instagram_comments
   )
 )

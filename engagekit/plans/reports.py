@@ -146,6 +146,13 @@ def commenter_leaderboard(spark: SparkSession, tables_dir: str, k: int = 5) -> D
     return r.commenter_leaderboard(t.comments, t.posts, t.users, k)
 
 
+def sentiment_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comment sentiment mix per platform and comment language."""
+    from engagekit.operators import marts
+    t = Tables(spark, tables_dir)
+    return marts.sentiment_by_language(t.tt_comments, t.ig_comments, t.cache)
+
+
 def dashboard_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three report inputs in one frame, tagged by extract: the feed, the
     scored comments and the daily summary, each as a JSON record keyed by
