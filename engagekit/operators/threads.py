@@ -74,7 +74,7 @@ def resolve_threads(nodes: DataFrame) -> DataFrame:
 def thread_nodes(tt_comments: DataFrame, ig_comments: DataFrame) -> DataFrame:
     """Latest version of each comment with its parent id: Instagram's parent
     comment id, TikTok's reply id unless it is '0'."""
-    cols = ["comment_id", "comment_text", "comment_like_count", "ingested_at"]
+    cols = ["comment_id", "post_id", "comment_text", "comment_like_count", "ingested_at"]
     tt = tt_comments.select(F.lit("tiktok").alias("platform"), *cols,
                             F.when(F.col("parent_reply_id") != "0", F.col("parent_reply_id")).alias("parent_id"))
     ig = ig_comments.select(F.lit("instagram").alias("platform"), *cols, F.col("parent_comment_id").alias("parent_id"))
@@ -82,4 +82,19 @@ def thread_nodes(tt_comments: DataFrame, ig_comments: DataFrame) -> DataFrame:
     latest = keep_first(both, ["comment_key"],
                         [F.col("ingested_at").desc_nulls_last(), F.col("comment_like_count").desc_nulls_last(),
                          F.col("comment_text").asc_nulls_last()])
-    return latest.select("comment_key", "platform", F.col("comment_id").alias("native_comment_id"), "parent_id")
+    return latest.select("comment_key", "platform", F.col("comment_id").alias("native_comment_id"), "parent_id",
+                         surrogate_key("platform", "post_id").alias("post_key"))
+
+
+def reply_depth_summary(resolved: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per post and reply depth: comments, and how many of them hang from a
+    missing parent. Chains that loop have NULL depth and form their own row.
+
+    ``nodes`` carries (comment_key, post_key); the join is one-to-one on the
+    comment key, and the aggregate is partial, so a viral post's thread
+    collapses per task before the shuffle."""
+    joined = resolved.select("comment_key", "depth", "orphan").join(
+        nodes.select("comment_key", "post_key"), "comment_key", "inner")
+    return joined.groupBy("post_key", "depth").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_if(F.col("orphan")).alias("orphan_comments"))

@@ -36,6 +36,13 @@ def reply_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threads.resolve_threads(threads.thread_nodes(t.tt_comments, t.ig_comments))
 
 
+def post_reply_depth_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per post: comments at each reply depth and those under a missing parent."""
+    t = Tables(spark, tables_dir)
+    nodes = threads.thread_nodes(t.tt_comments, t.ig_comments)
+    return threads.reply_depth_summary(threads.resolve_threads(nodes), nodes)
+
+
 def approx_distinct_commenters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct commenters per post."""
     return audits.approx_distinct_commenters(Tables(spark, tables_dir).comments)

@@ -1,4 +1,5 @@
-"""Token cleaning and lexicon scoring on small hand-made texts."""
+"""Token cleaning and lexicon scoring on small hand-made texts (the comments,
+handles and links below are made up for the tests)."""
 
 from __future__ import annotations
 

@@ -49,6 +49,19 @@ def test_threads_match_brute_force(spark):
     assert got == brute_force(nodes)
 
 
+def test_depth_summary_counts_every_comment_once(spark, small):
+    from engagekit.plans.context import Tables
+    t = Tables(spark, small)
+    nodes = threads.thread_nodes(t.tt_comments, t.ig_comments)
+    resolved = {r.comment_key: r for r in threads.resolve_threads(nodes).collect()}
+    post_of = {r.comment_key: r.post_key for r in nodes.collect()}
+    expected = Counter((post_of[k], r.depth) for k, r in resolved.items())
+    orphans = Counter((post_of[k], r.depth) for k, r in resolved.items() if r.orphan)
+    got = threads.reply_depth_summary(threads.resolve_threads(nodes), nodes).collect()
+    assert {(r.post_key, r.depth): r.comments for r in got} == dict(expected)
+    assert {(r.post_key, r.depth): r.orphan_comments for r in got if r.orphan_comments} == dict(orphans)
+
+
 def test_reply_threads_job_on_real_rows(spark, small):
     rows = audit_jobs.reply_threads(spark, small).collect()
     assert len(rows) == len({r.comment_key for r in rows})
