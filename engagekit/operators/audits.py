@@ -62,6 +62,33 @@ def user_handle_changes(sightings: DataFrame) -> DataFrame:
     return per_handle.withColumn("_handles", handles).where(F.col("_handles") >= 2).drop("_handles")
 
 
+def account_daily_growth(tt_posts: DataFrame, ig_posts: DataFrame) -> DataFrame:
+    """Per posting account and load day: the follower and post totals of the
+    day's last sighting and their change since the account's previous day.
+
+    Sightings are first reduced to one row per account and day (``max_by``
+    on the load time, a partial aggregate), so the window that compares
+    consecutive days holds one row per day an account was seen."""
+    def shape(df: DataFrame, platform: str, name: str, total_posts: str) -> DataFrame:
+        return df.select(F.lit(platform).alias("platform"), F.col("user_id").alias("native_user_id"),
+                         F.col(name).alias("username"), F.col("author_followers").alias("followers"),
+                         F.col(total_posts).alias("total_posts"), "ingested_at")
+    sightings = (shape(tt_posts, "tiktok", "username", "author_total_videos")
+                 .unionByName(shape(ig_posts, "instagram", "author_username", "author_total_posts"))
+                 .where(F.col("native_user_id").isNotNull()))
+    last = F.struct("ingested_at", "followers", "total_posts", "username")
+    order = F.struct(F.col("ingested_at"), F.col("followers").isNotNull(), F.col("followers"),
+                     F.col("total_posts"), F.col("username"))
+    daily = (sightings.groupBy("platform", "native_user_id", F.to_date("ingested_at").alias("day"))
+             .agg(F.max_by(last, order).alias("s"))
+             .select("platform", "native_user_id", "day", "s.username", "s.followers", "s.total_posts"))
+    w = Window.partitionBy("platform", "native_user_id").orderBy("day")
+    return daily.select(
+        "platform", "native_user_id", "username", "day", "followers", "total_posts",
+        (F.col("followers") - F.lag("followers").over(w)).alias("follower_change"),
+        (F.col("total_posts") - F.lag("total_posts").over(w)).alias("total_posts_change"))
+
+
 def first_comment_deliveries(bronze: DataFrame) -> DataFrame:
     """Each comment event's first delivery (earliest load, then smallest payload)."""
     comments = bronze.where(F.col("entity_type") == "comment")

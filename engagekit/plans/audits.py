@@ -30,6 +30,12 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.late_arrival_report(Tables(spark, tables_dir).bronze)
 
 
+def account_daily_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and load day: followers and post total, with day-over-day change."""
+    t = Tables(spark, tables_dir)
+    return audits.account_daily_growth(t.tt_posts, t.ig_posts)
+
+
 def reply_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Root comment and depth of every comment's reply chain."""
     t = Tables(spark, tables_dir)
