@@ -38,3 +38,13 @@ def without_known_keys(batch: DataFrame, known: DataFrame, key: str,
         seen = known.select(key).join(F.broadcast(keys), key, "left_semi")
         return batch.join(seen, key, "left_anti")
     return batch.join(known.select(key), key, "left_anti")
+
+
+def join_checked_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+                       max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` when its row count
+    is within ``max_rows`` (checked first), so a hot key on the big side is
+    never gathered into one shuffle partition; otherwise a shuffled join."""
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

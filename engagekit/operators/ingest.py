@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import json_string, ntz, usable_id
-from engagekit.operators.dedupe import keep_first, without_known_keys
+from engagekit.operators.dedupe import join_checked_small, keep_first, without_known_keys
 
 SUPPORTED_PLATFORMS = ("tiktok", "instagram")
 EVENT_PREFIX = {"tiktok": "tiktok", "instagram": "ig"}
@@ -213,7 +213,9 @@ def link_comments(items: DataFrame) -> DataFrame:
         F.when(is_tt, json_string(v, "cid")).otherwise(json_string(v, "id")).alias("comment_id"),
         F.when(is_tt, _parent_key("tiktok", "comment", v))
         .otherwise(_parent_key("instagram", "comment", v)).alias("link"))
-    joined = comments.join(first_posts, ["fetch_id", "platform", "link"], "inner")
+    # One fetch may hold a viral post's thousands of comments under one link:
+    # broadcasting the (small) post side keeps them from meeting in one task.
+    joined = join_checked_small(comments, first_posts, ["fetch_id", "platform", "link"])
     return joined.select("fetch_id", "position", "platform", "comment_id", F.col("p.post_id").alias("post_id"))
 
 
