@@ -137,6 +137,33 @@ def late_arrival_report(bronze: DataFrame) -> DataFrame:
                       (F.col("kth") / F.lit(float(MICROS_PER_HOUR))).alias("median_delay_hours"))
 
 
+def comment_response_time(fct_comments: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per post: how many hours after the post its comments were written
+    (first, median = the ceil(n/2)-th smallest, last), over comments whose
+    own time and whose post's time are known; ``posts`` carries post_key and
+    created_at.
+
+    The median uses the same two-histogram search as the arrival report, so a
+    viral post's comments are never sorted in one task."""
+    post_times = posts.select("post_key", F.col("created_at").alias("_posted_at"))
+    delays = (fct_comments.select("post_key", "created_at").join(post_times, "post_key", "inner")
+              .where(F.col("created_at").isNotNull() & F.col("_posted_at").isNotNull())
+              .select("post_key", F.timestamp_diff("MICROSECOND", F.col("_posted_at"), F.col("created_at"))
+                      .alias("delay_us")))
+    groups = ["post_key"]
+    stats = delays.groupBy(*groups).agg(F.count(F.lit(1)).alias("comments"), F.min("delay_us").alias("_first"),
+                                        F.max("delay_us").alias("_last"))
+    wanted = stats.select(*groups, F.ceil(F.col("comments") / 2).cast("long").alias("k"))
+    with_k = delays.join(wanted, groups).withColumn("hour", F.floor(F.col("delay_us") / MICROS_PER_HOUR))
+    hour = _kth_smallest(with_k, groups, "hour", "k").withColumnRenamed("kth", "hour")
+    in_hour = with_k.join(hour, groups + ["hour"]).drop("k").withColumnRenamed("_r", "k")
+    median = _kth_smallest(in_hour, groups, "delay_us", "k").select(*groups, "kth")
+    hours = F.lit(float(MICROS_PER_HOUR))
+    return stats.join(median, groups, "left").select(
+        "post_key", "comments", (F.col("_first") / hours).alias("first_comment_hours"),
+        (F.col("kth") / hours).alias("median_comment_hours"), (F.col("_last") / hours).alias("last_comment_hours"))
+
+
 def approx_distinct_commenters(fct_comments: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct commenters per post, with the exact
     comment count."""

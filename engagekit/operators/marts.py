@@ -27,18 +27,24 @@ def _null(type_name: str):
     return F.lit(None).cast(type_name)
 
 
-def fct_social_posts(tt_posts: DataFrame, ig_posts: DataFrame) -> DataFrame:
-    """Post fact over both platforms, one row per (platform, native post id)."""
+def latest_posts(tt_posts: DataFrame, ig_posts: DataFrame) -> DataFrame:
+    """Latest version of every post of both platforms (ties: more likes, then
+    the smaller event id), with its staging columns."""
     shared = ["event_id", "post_id", "user_id", "platform", "post_url", "post_description",
               "created_at", "like_count", "comment_count", "ingested_at"]
     tt = tt_posts.select(*shared, _null("string").alias("cover_image_url"), "view_count", "share_count",
                          "favorite_count")
     ig = ig_posts.select(*shared, "cover_image_url", _null("bigint").alias("view_count"),
                          _null("bigint").alias("share_count"), _null("bigint").alias("favorite_count"))
-    latest = keep_first(
+    return keep_first(
         tt.unionByName(ig), ["platform", "post_id"],
         [F.col("ingested_at").desc_nulls_last(), F.col("like_count").desc_nulls_last(),
          F.col("event_id").asc_nulls_last()])
+
+
+def fct_social_posts(tt_posts: DataFrame, ig_posts: DataFrame) -> DataFrame:
+    """Post fact over both platforms, one row per (platform, native post id)."""
+    latest = latest_posts(tt_posts, ig_posts)
     return latest.select(
         surrogate_key("platform", "post_id").alias("post_key"),
         surrogate_key("platform", "user_id").alias("author_user_key"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from engagekit.functions.columns import surrogate_key
 from engagekit.operators import audits, marts, reports, threads
 from engagekit.plans.context import Tables
 
@@ -49,6 +50,14 @@ def post_reply_depth_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threads.reply_depth_summary(threads.resolve_threads(nodes), nodes)
 
 
+def comment_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per post: hours from posting to its first, median and last comment."""
+    t = Tables(spark, tables_dir)
+    posts = marts.latest_posts(t.tt_posts, t.ig_posts).select(
+        surrogate_key("platform", "post_id").alias("post_key"), "created_at")
+    return audits.comment_response_time(t.comments, posts)
+
+
 def approx_distinct_commenters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct commenters per post."""
     return audits.approx_distinct_commenters(Tables(spark, tables_dir).comments)
