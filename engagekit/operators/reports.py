@@ -310,3 +310,12 @@ def commenter_leaderboard(fct_comments: DataFrame, fct_posts: DataFrame, users:
     return top.join(names, "commenter_user_key", "left").select(
         "author_user_key", F.col("rank").cast("int").alias("rank"), "commenter_user_key", "commenter_username",
         "comments")
+
+
+def engagement_by_posting_hour(feed: DataFrame, post_times: DataFrame) -> DataFrame:
+    """Per platform and hour of day (UTC) a post was created: feed posts and
+    their mean engagement rate. ``post_times`` carries post_key and created_at."""
+    df = with_engagement_rate(feed).join(post_times.select("post_key", "created_at"), "post_key", "inner")
+    return (df.where(F.col("created_at").isNotNull())
+            .groupBy("platform", F.hour("created_at").alias("posting_hour"))
+            .agg(F.count(F.lit(1)).alias("posts"), F.avg(RATE_METRIC).alias("mean_engagement_rate")))

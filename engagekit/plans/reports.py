@@ -153,6 +153,16 @@ def sentiment_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.sentiment_by_language(t.tt_comments, t.ig_comments, t.cache)
 
 
+def engagement_by_posting_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed posts and mean engagement rate per platform and hour of posting."""
+    from engagekit.functions.columns import surrogate_key
+    from engagekit.operators import marts
+    t = Tables(spark, tables_dir)
+    times = marts.latest_posts(t.tt_posts, t.ig_posts).select(
+        surrogate_key("platform", "post_id").alias("post_key"), "created_at")
+    return r.engagement_by_posting_hour(t.feed, times)
+
+
 def dashboard_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three report inputs in one frame, tagged by extract: the feed, the
     scored comments and the daily summary, each as a JSON record keyed by
