@@ -319,3 +319,20 @@ def engagement_by_posting_hour(feed: DataFrame, post_times: DataFrame) -> DataFr
     return (df.where(F.col("created_at").isNotNull())
             .groupBy("platform", F.hour("created_at").alias("posting_hour"))
             .agg(F.count(F.lit(1)).alias("posts"), F.avg(RATE_METRIC).alias("mean_engagement_rate")))
+
+
+# A hashtag: '#' followed by word characters (letters, digits, underscore).
+HASHTAG_PATTERN = r"#([\p{L}\p{N}_]+)"
+
+
+def hashtag_performance(feed: DataFrame) -> DataFrame:
+    """Per lower-cased hashtag in feed captions: posts using it (each post
+    once), their total likes and mean engagement rate. The aggregate is
+    partial, so a tag on most posts collapses per task before the shuffle."""
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("post_description", F.lit(HASHTAG_PATTERN), 1),
+                                        lambda t: F.lower(t)))
+    df = with_engagement_rate(feed).select("like_count", RATE_METRIC, F.explode(tags).alias("hashtag"))
+    return df.groupBy("hashtag").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.coalesce(F.sum(_z("like_count")), F.lit(0)).cast("bigint").alias("total_likes"),
+        F.avg(RATE_METRIC).alias("mean_engagement_rate"))

@@ -163,6 +163,11 @@ def engagement_by_posting_hour(spark: SparkSession, tables_dir: str) -> DataFram
     return r.engagement_by_posting_hour(t.feed, times)
 
 
+def hashtag_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, likes and mean engagement rate per caption hashtag."""
+    return r.hashtag_performance(Tables(spark, tables_dir).feed)
+
+
 def dashboard_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three report inputs in one frame, tagged by extract: the feed, the
     scored comments and the daily summary, each as a JSON record keyed by
