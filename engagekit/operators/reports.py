@@ -336,3 +336,32 @@ def hashtag_performance(feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("posts"),
         F.coalesce(F.sum(_z("like_count")), F.lit(0)).cast("bigint").alias("total_likes"),
         F.avg(RATE_METRIC).alias("mean_engagement_rate"))
+
+
+def commenter_sentiment_profile(fct_comments: DataFrame, fct_posts: DataFrame, users: DataFrame) -> DataFrame:
+    """Per commenter (non-NULL commenter id): comments written, how many are
+    scored, the positive and negative shares of the scored ones, and the
+    account they comment on most (ties to the smallest account key).
+
+    Everything is a partial aggregate: comments are first counted per
+    (commenter, post), so a very active commenter shrinks to one row per post
+    before the join with posts."""
+    label = F.col("sentiment_label")
+    comments = fct_comments.where(F.col("commenter_id").isNotNull())
+    per_post = comments.groupBy("platform", "commenter_user_key", "post_key").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(label.isNotNull()).alias("scored"),
+        F.count_if(label == "positive").alias("positive"), F.count_if(label == "negative").alias("negative"))
+    authored = per_post.join(fct_posts.select("post_key", "author_user_key"), "post_key", "left")
+    per_account = authored.groupBy("platform", "commenter_user_key", "author_user_key").agg(
+        F.sum("n").alias("n"), F.sum("scored").alias("scored"), F.sum("positive").alias("positive"),
+        F.sum("negative").alias("negative"))
+    top = F.min_by("author_user_key", F.struct(F.col("author_user_key").isNull(), -F.col("n"),
+                                                 F.col("author_user_key")))
+    profile = per_account.groupBy("platform", "commenter_user_key").agg(
+        F.sum("n").cast("bigint").alias("comments"), F.sum("scored").cast("bigint").alias("scored_comments"),
+        F.sum("positive").alias("_pos"), F.sum("negative").alias("_neg"), top.alias("top_account_key"))
+    names = users.select(F.col("user_key").alias("commenter_user_key"), F.col("username").alias("commenter_username"))
+    return profile.join(names, "commenter_user_key", "left").select(
+        "platform", "commenter_user_key", "commenter_username", "comments", "scored_comments",
+        ratio("_pos", "scored_comments").alias("positive_share"),
+        ratio("_neg", "scored_comments").alias("negative_share"), "top_account_key")

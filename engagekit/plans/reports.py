@@ -168,6 +168,12 @@ def hashtag_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.hashtag_performance(Tables(spark, tables_dir).feed)
 
 
+def commenter_sentiment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per commenter: volume, sentiment shares and the account they comment on most."""
+    t = Tables(spark, tables_dir)
+    return r.commenter_sentiment_profile(t.comments, t.posts, t.users)
+
+
 def dashboard_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three report inputs in one frame, tagged by extract: the feed, the
     scored comments and the daily summary, each as a JSON record keyed by
