@@ -365,3 +365,29 @@ def commenter_sentiment_profile(fct_comments: DataFrame, fct_posts: DataFrame, u
         "platform", "commenter_user_key", "commenter_username", "comments", "scored_comments",
         ratio("_pos", "scored_comments").alias("positive_share"),
         ratio("_neg", "scored_comments").alias("negative_share"), "top_account_key")
+
+
+def post_sentiment_shift(fct_comments: DataFrame) -> DataFrame:
+    """Per post with scored comments on at least two days: the mean score on
+    its first scored comment day, the mean over all later days, and the shift
+    between them (later minus first), with the scored counts behind each.
+
+    Scores are summed per (post, day) first, a partial aggregate, so the
+    per-post window only sees one row per comment day."""
+    scored = fct_comments.where(F.col("sentiment_label").isNotNull() & F.col("created_at").isNotNull())
+    daily = scored.groupBy("post_key", F.to_date("created_at").alias("day")).agg(
+        F.sum("sentiment_score").alias("s"), F.count(F.lit(1)).alias("n"))
+    first_day = F.min("day").over(Window.partitionBy("post_key"))
+    marked = daily.withColumn("_first", F.col("day") == first_day)
+    per_post = marked.groupBy("post_key").agg(
+        F.min("day").alias("first_day"),
+        F.sum(F.when(F.col("_first"), F.col("s"))).alias("_fs"),
+        F.sum(F.when(F.col("_first"), F.col("n"))).alias("first_day_scored"),
+        F.sum(F.when(~F.col("_first"), F.col("s"))).alias("_ls"),
+        F.sum(F.when(~F.col("_first"), F.col("n"))).alias("later_scored"))
+    first_mean = F.col("_fs") / F.col("first_day_scored")
+    later_mean = F.col("_ls") / F.col("later_scored")
+    return per_post.where(F.col("later_scored") > 0).select(
+        "post_key", "first_day", first_mean.alias("first_day_mean"), F.col("first_day_scored").cast("bigint"),
+        later_mean.alias("later_mean"), F.col("later_scored").cast("bigint"),
+        (later_mean - first_mean).alias("shift"))

@@ -174,6 +174,11 @@ def commenter_sentiment_profile(spark: SparkSession, tables_dir: str) -> DataFra
     return r.commenter_sentiment_profile(t.comments, t.posts, t.users)
 
 
+def post_sentiment_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per post: mean comment sentiment on its first comment day against later days."""
+    return r.post_sentiment_shift(Tables(spark, tables_dir).comments)
+
+
 def dashboard_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three report inputs in one frame, tagged by extract: the feed, the
     scored comments and the daily summary, each as a JSON record keyed by
