@@ -89,6 +89,18 @@ def account_daily_growth(tt_posts: DataFrame, ig_posts: DataFrame) -> DataFrame:
         (F.col("total_posts") - F.lag("total_posts").over(w)).alias("total_posts_change"))
 
 
+def follower_churn_alerts(growth: DataFrame, max_drop_share: float = 0.05) -> DataFrame:
+    """Account-days whose followers fell by more than ``max_drop_share`` of
+    the previous day's count (rows of :func:`account_daily_growth`)."""
+    previous = F.col("followers") - F.col("follower_change")
+    drop_share = F.try_divide(-F.col("follower_change").cast("double"), previous.cast("double"))
+    return (growth.where((F.col("follower_change") < 0) & (previous > 0))
+            .withColumn("drop_share", drop_share)
+            .where(F.col("drop_share") > max_drop_share)
+            .select("platform", "native_user_id", "username", "day", previous.alias("previous_followers"),
+                    "followers", "follower_change", "drop_share"))
+
+
 def first_comment_deliveries(bronze: DataFrame) -> DataFrame:
     """Each comment event's first delivery (earliest load, then smallest payload)."""
     comments = bronze.where(F.col("entity_type") == "comment")

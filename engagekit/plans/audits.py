@@ -37,6 +37,12 @@ def account_daily_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.account_daily_growth(t.tt_posts, t.ig_posts)
 
 
+def account_follower_churn_alerts(spark: SparkSession, tables_dir: str, max_drop_share: float = 0.05) -> DataFrame:
+    """Account-days losing more than a set share of followers since the previous day."""
+    t = Tables(spark, tables_dir)
+    return audits.follower_churn_alerts(audits.account_daily_growth(t.tt_posts, t.ig_posts), max_drop_share)
+
+
 def reply_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Root comment and depth of every comment's reply chain."""
     t = Tables(spark, tables_dir)

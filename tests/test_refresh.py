@@ -30,3 +30,18 @@ def test_end_to_end_fails_without_usable_input(spark, scratch):
         .write.parquet(f"{scratch}/tables/landing_fetches.parquet")
     with pytest.raises(ValueError):
         end_to_end_refresh(spark, f"{scratch}/tables")
+
+
+def test_follower_churn_alerts_flag_only_large_drops(spark):
+    from engagekit.operators.audits import follower_churn_alerts
+    # Made-up daily follower figures for two accounts.
+    growth = spark.createDataFrame(
+        [("tiktok", "u1", "a", dt.date(2025, 1, 1), 1000, 10, None, None),
+         ("tiktok", "u1", "a", dt.date(2025, 1, 2), 900, 10, -100, 0),
+         ("tiktok", "u1", "a", dt.date(2025, 1, 3), 880, 11, -20, 1),
+         ("instagram", "u2", "b", dt.date(2025, 1, 2), 50, 3, 50, 1)],
+        "platform string, native_user_id string, username string, day date, followers bigint, "
+        "total_posts bigint, follower_change bigint, total_posts_change bigint")
+    rows = follower_churn_alerts(growth, 0.05).collect()
+    assert [(r.native_user_id, str(r.day), r.previous_followers) for r in rows] == [("u1", "2025-01-02", 1000)]
+    assert rows[0].drop_share == pytest.approx(0.1)
