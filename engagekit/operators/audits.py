@@ -176,6 +176,28 @@ def comment_response_time(fct_comments: DataFrame, posts: DataFrame) -> DataFram
         (F.col("kth") / hours).alias("median_comment_hours"), (F.col("_last") / hours).alias("last_comment_hours"))
 
 
+def comment_bursts(fct_comments: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Hours in which a post drew more than ``factor`` times its typical
+    hourly comment volume (the ceil(n/2)-th smallest count over the n hours
+    in which it got any comment).
+
+    Comments are counted per (post, hour) first, a partial aggregate; the
+    per-post window then ranks one row per active hour, which is bounded by
+    the time a post stays active, not by how many comments it gets."""
+    hourly = (fct_comments.where(F.col("created_at").isNotNull())
+              .groupBy("post_key", F.date_trunc("hour", "created_at").alias("hour_start"))
+              .agg(F.count(F.lit(1)).alias("comments")))
+    per_post = Window.partitionBy("post_key")
+    ranked = (hourly.withColumn("_n", F.count(F.lit(1)).over(per_post))
+              .withColumn("_r", F.row_number().over(per_post.orderBy("comments", "hour_start"))))
+    typical = (ranked.where(F.col("_r") == F.ceil(F.col("_n") / 2))
+               .select("post_key", F.col("comments").alias("typical_hourly_comments")))
+    return (hourly.join(typical, "post_key")
+            .where(F.col("comments") > F.lit(factor) * F.col("typical_hourly_comments"))
+            .select("post_key", "hour_start", "comments", "typical_hourly_comments",
+                    (F.col("comments") / F.col("typical_hourly_comments")).alias("ratio")))
+
+
 def approx_distinct_commenters(fct_comments: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct commenters per post, with the exact
     comment count."""

@@ -64,6 +64,11 @@ def comment_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.comment_response_time(t.comments, posts)
 
 
+def comment_burst_detection(spark: SparkSession, tables_dir: str, factor: float = 3.0) -> DataFrame:
+    """Hours in which a post drew more than three times its typical hourly comments."""
+    return audits.comment_bursts(Tables(spark, tables_dir).comments, factor)
+
+
 def approx_distinct_commenters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct commenters per post."""
     return audits.approx_distinct_commenters(Tables(spark, tables_dir).comments)
