@@ -391,3 +391,21 @@ def post_sentiment_shift(fct_comments: DataFrame) -> DataFrame:
         "post_key", "first_day", first_mean.alias("first_day_mean"), F.col("first_day_scored").cast("bigint"),
         later_mean.alias("later_mean"), F.col("later_scored").cast("bigint"),
         (later_mean - first_mean).alias("shift"))
+
+
+def platform_daily_activity(fct_posts: DataFrame, fct_comments: DataFrame) -> DataFrame:
+    """Per platform and calendar day: posts published, comments written and
+    distinct commenters (by commenter id) that day; days with only posts or
+    only comments appear too, with zeros."""
+    posts = (fct_posts.where(F.col("created_date_key").isNotNull())
+             .groupBy("platform", F.col("created_date_key").alias("day"))
+             .agg(F.count(F.lit(1)).alias("posts")))
+    comments = (fct_comments.where(F.col("created_at").isNotNull())
+                .groupBy("platform", F.to_date("created_at").alias("day"))
+                .agg(F.count(F.lit(1)).alias("comments"),
+                     F.count_distinct("commenter_id").alias("distinct_commenters")))
+    joined = posts.join(comments, ["platform", "day"], "full_outer")
+    return joined.select("platform", "day",
+                         F.coalesce(F.col("posts"), F.lit(0)).cast("bigint").alias("posts"),
+                         F.coalesce(F.col("comments"), F.lit(0)).cast("bigint").alias("comments"),
+                         F.coalesce(F.col("distinct_commenters"), F.lit(0)).cast("bigint").alias("distinct_commenters"))

@@ -179,6 +179,12 @@ def post_sentiment_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.post_sentiment_shift(Tables(spark, tables_dir).comments)
 
 
+def platform_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts published, comments written and distinct commenters per platform and day."""
+    t = Tables(spark, tables_dir)
+    return r.platform_daily_activity(t.posts, t.comments)
+
+
 def dashboard_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three report inputs in one frame, tagged by extract: the feed, the
     scored comments and the daily summary, each as a JSON record keyed by
