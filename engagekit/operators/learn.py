@@ -119,3 +119,20 @@ class LearnedScorer:
         out = self.model.transform(with_lexicon_feature(src, self.lexicon))
         p = vector_to_array(F.col("probability"))
         return out.select(*cols, (p[self.pos] - p[self.neg]).cast("double").alias("sentiment_score"))
+
+
+def annotator_agreement(labels: DataFrame, annotators: DataFrame) -> DataFrame:
+    """Per annotator: labels given and the share that match the comment's
+    majority label (trimmed, lower-cased, ties as in :func:`human_labels`),
+    with the annotator's handle and languages."""
+    norm = labels.select("annotator_id", "platform", "comment_id",
+                         F.lower(F.btrim(F.col("label"), F.lit(" "))).alias("label"))
+    majority = human_labels(labels).select("platform", "comment_id", "human_label")
+    joined = norm.join(majority, ["platform", "comment_id"], "inner")
+    per = joined.groupBy("annotator_id").agg(
+        F.count(F.lit(1)).alias("labels"),
+        F.count_if(F.col("label") == F.col("human_label")).alias("agreeing"))
+    people = annotators.select("annotator_id", "handle", "native_lang")
+    return per.join(people, "annotator_id", "left").select(
+        "annotator_id", "handle", "native_lang", "labels", "agreeing",
+        (F.col("agreeing") / F.col("labels")).alias("agreement"))

@@ -27,6 +27,12 @@ def evaluate_lexicon_against_labels(spark: SparkSession, tables_dir: str, now: s
     return learn.confusion(human, predicted)
 
 
+def label_agreement_by_annotator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each annotator's labels match the majority label."""
+    t = Tables(spark, tables_dir)
+    return learn.annotator_agreement(t.labels, t.table("annotators"))
+
+
 def train_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on labelled comments outside the held-out split, save the model,
     and return its predictions on the held-out comments.
