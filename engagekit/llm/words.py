@@ -52,11 +52,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return hashes
 
 
-def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per word of every text, and where each text's words start (n + 1 entries)."""
+def word_spans(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes, each word's start and length, and where each text's words start (n + 1 entries)."""
     data, offsets = text_bytes(texts)
     if not len(data):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
+        none = np.zeros(0, dtype=np.int64)
+        return data, none, none, np.zeros(len(offsets), dtype=np.int64)
     solid = (data != 32) & (data - np.uint8(9) > 4)
     # A word starts where a solid byte follows white space or a text's start, and ends likewise.
     filled = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -67,8 +68,14 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     before_space[filled[1:] - 1] = True
     starts = np.flatnonzero(solid & after_space)
     lengths = np.flatnonzero(solid & before_space) + 1 - starts
+    return data, starts, lengths, np.searchsorted(starts, offsets)
+
+
+def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word of every text, and where each text's words start (n + 1 entries)."""
+    data, starts, lengths, words_from = word_spans(texts)
     lowered = data | ((data - np.uint8(65) < 26).view(np.uint8) << np.uint8(5))
-    return span_hashes(lowered, starts, lengths), np.searchsorted(starts, offsets)
+    return span_hashes(lowered, starts, lengths), words_from
 
 
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
