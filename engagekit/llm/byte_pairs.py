@@ -26,7 +26,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from engagekit.llm.tables import free_name, read
-from engagekit.llm.words import span_hashes, text_bytes
+from engagekit.llm.words import span_hashes, text_bytes, text_slices
 
 
 # How byte-level vocabularies split text into words before merging bytes.
@@ -114,23 +114,13 @@ def _coder(path: str) -> BytePairCoder:
     return BytePairCoder(path)
 
 
-def _batches(batch: pa.RecordBatch, column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch whose texts hold about ``most`` bytes; one long text may be more."""
-    _, ends = text_bytes(batch[column])
-    at = 0
-    while at < len(batch):
-        end = max(at + 1, int(np.searchsorted(ends, ends[at] + most, side="right")) - 1)
-        yield batch.slice(at, end - at)
-        at = end
-
-
 def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the token ids of ``text`` as an array in column ``ids``."""
     ids = free_name(docs, ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in _batches(whole, text):
+            for batch in text_slices(whole, text):
                 found, starts = _coder(tokenizer_path).encode(batch[text])
                 column = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found.view(np.int32)))
                 yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, ids])
@@ -147,7 +137,7 @@ def round_trips(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(tokenizer_path)
         for whole in batches:
-            for batch in _batches(whole, text):
+            for batch in text_slices(whole, text):
                 found, starts = coder.encode(batch[text])
                 rows = [found[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([

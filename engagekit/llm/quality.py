@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.llm.tables import read
-from engagekit.llm.words import word_hashes, word_spans
+from engagekit.llm.words import text_slices, word_hashes, word_spans
 
 PASSAGE_WORDS = 48
 #: Kinds of a word's last byte: letter, digit, sentence end, pause, other ASCII sign, beyond ASCII.
@@ -142,11 +142,12 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     marked = marked.dropDuplicates([key]).orderBy(F.xxhash64(key), key).limit(max_docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, first = encode_passages(batch["text"])
-            bags = [x[a:b].astype(np.float16).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["order"], batch["mark"], pa.array(bags, pa.binary())],
-                                             ["order", "mark", "bag"])
+        for whole in batches:
+            for batch in text_slices(whole, "text", 1 << 20):
+                x, first = encode_passages(batch["text"])
+                bags = [x[a:b].astype(np.float16).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([batch["order"], batch["mark"], pa.array(bags, pa.binary())],
+                                                 ["order", "mark", "bag"])
 
     found = (docs.select(key, F.col(text).alias("text")).join(F.broadcast(marked), key)
              .select(F.xxhash64(key).alias("order"), "mark", "text")
@@ -160,13 +161,10 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 def scored(docs: DataFrame, model: AttentionModel, text: str = "text", score: str = "score") -> DataFrame:
     """``docs`` with the probability of label 1."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = []
-            for at in range(0, len(batch), 512):
-                scores.append(model.score(*encode_passages(batch[text].slice(at, 512))))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.concatenate(scores).astype(float) if scores else [], pa.float64())],
-                [*batch.schema.names, score])
+        for whole in batches:
+            for batch in text_slices(whole, text, 1 << 20):
+                scores = pa.array(model.score(*encode_passages(batch[text])).astype(float))
+                yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, score])
 
     columns = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
     return docs.mapInArrow(run, f"{columns}, `{score}` double")
