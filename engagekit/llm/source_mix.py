@@ -142,3 +142,19 @@ def planned_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", te
             .select(F.col("doc").alias(key), F.col("source").alias(source), F.col("words").alias("size"),
                     F.col("source_words").alias("source_size"), "target",
                     F.coalesce(taken, F.array().cast("array<int>")).alias("shards")))
+
+
+def mixed(docs: DataFrame, key: str = "doc_id", shards: int = 64, seed: int = 17, **plan) -> DataFrame:
+    """The mix itself: every row as often as it is taken, shard by shard, in random order within a shard."""
+    own, shard = free_name(docs, "_own"), free_name(docs, "_shard")
+    taken = planned_mix(docs, key, shards=shards, seed=seed, **plan).filter(F.size("shards") > 0)
+    taken = sized_for_join(taken.select(F.col(key).alias(own), F.col("shards").alias(shard)).dropDuplicates([own]))
+    return (docs.join(taken, docs[key] == F.col(own)).select(*docs.columns, F.explode(shard).alias(shard))
+            .repartition(shards, shard).sortWithinPartitions(shard, F.xxhash64(F.lit(seed), key, shard), key)
+            .select(docs.columns))
+
+
+def weighted_document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its source's target and the words that the mix takes from it."""
+    return planned_mix(read(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
