@@ -23,8 +23,8 @@ from engagekit.functions.text import with_word_tokens
 from engagekit.operators.dedupe import keep_first, without_known_keys
 from engagekit.operators.scoring import is_blank
 from engagekit.sources.store import new_run_dir
-from engagekit.sources.tables import BRONZE_SCHEMA, read_table
-from engagekit.streaming.state import BatchTable, run_available
+from engagekit.sources.tables import BRONZE_SCHEMA, read_table, table_path
+from engagekit.streaming.state import BatchTable, run_available, table_stream
 
 
 def comment_facts(rows: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def comment_facts(rows: DataFrame) -> DataFrame:
         epoch_to_ntz(created).alias("created_at"))
 
 
-def bronze_stream_job(spark: SparkSession, bronze_dir: str, bronze_glob: str | None, state_dir: str,
+def bronze_stream_job(spark: SparkSession, bronze_path: str, state_dir: str,
                       partial: Callable[[DataFrame], DataFrame], partial_schema: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Run ``partial`` over the first delivery of every comment event in the
@@ -58,11 +58,9 @@ def bronze_stream_job(spark: SparkSession, bronze_dir: str, bronze_glob: str | N
             new.unpersist()
 
     reader = spark.readStream.schema(BRONZE_SCHEMA)
-    if bronze_glob:
-        reader = reader.option("pathGlobFilter", bronze_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    comments = reader.parquet(bronze_dir).where(F.col("entity_type") == "comment")
+    comments = table_stream(reader, spark, bronze_path).where(F.col("entity_type") == "comment")
     run_available(comments.writeStream.foreachBatch(process).option("checkpointLocation", f"{state_dir}/checkpoint"))
     return partials.read()
 
@@ -91,28 +89,28 @@ def hourly_volume_partial(facts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("comments")))
 
 
-def stream_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_word_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running word counts over comment events streamed from bronze."""
-    state = new_run_dir(spark, "stream_word_counts")
-    parts = bronze_stream_job(spark, tables_dir, "raw_social_events.parquet", state,
+    state = state_dir or new_run_dir(spark, "stream_word_counts")
+    parts = bronze_stream_job(spark, table_path(tables_dir, "raw_social_events"), state,
                               word_count_partial(read_table(spark, tables_dir, "stop_words")),
                               "word string, count bigint")
     return parts.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
-def stream_post_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_post_sentiment_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running per-post counts of comment sentiment labels."""
-    state = new_run_dir(spark, "stream_post_sentiment_counts")
-    parts = bronze_stream_job(spark, tables_dir, "raw_social_events.parquet", state,
+    state = state_dir or new_run_dir(spark, "stream_post_sentiment_counts")
+    parts = bronze_stream_job(spark, table_path(tables_dir, "raw_social_events"), state,
                               sentiment_count_partial(read_table(spark, tables_dir, "sentiment_lexicon")),
                               "platform string, post_id string, label string, comments bigint")
     totals = parts.groupBy("platform", "post_id", "label").agg(F.sum("comments").cast("bigint").alias("comments"))
     return totals.where(F.col("comments") > 0)
 
 
-def stream_hourly_comment_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_comment_volume(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Comments per post per hour of writing, late arrivals included."""
-    state = new_run_dir(spark, "stream_hourly_comment_volume")
-    parts = bronze_stream_job(spark, tables_dir, "raw_social_events.parquet", state, hourly_volume_partial,
+    state = state_dir or new_run_dir(spark, "stream_hourly_comment_volume")
+    parts = bronze_stream_job(spark, table_path(tables_dir, "raw_social_events"), state, hourly_volume_partial,
                               "platform string, post_id string, hour_start timestamp_ntz, comments bigint")
     return parts.groupBy("platform", "post_id", "hour_start").agg(F.sum("comments").cast("bigint").alias("comments"))

@@ -19,7 +19,7 @@ from engagekit.operators import ingest, scoring
 from engagekit.sources.bronze import BRONZE_COLUMNS
 from engagekit.sources.store import new_run_dir
 from engagekit.sources.tables import BRONZE_SCHEMA, LANDING_SCHEMA, SCORE_SCHEMA, read_table, table_path
-from engagekit.streaming.state import BatchTable, run_available
+from engagekit.streaming.state import BatchTable, run_available, table_stream
 
 QUARANTINE_SCHEMA = "fetch_id bigint, platform string, target string, landed_at timestamp_ntz, reason string"
 
@@ -31,7 +31,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def landing_stream_job(spark: SparkSession, landing_dir: str, landing_glob: str | None, bronze_base: DataFrame,
+def landing_stream_job(spark: SparkSession, landing_path: str, bronze_base: DataFrame,
                        cache_seed: DataFrame, lexicon: DataFrame, state_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over what is available and return the rows it added to bronze."""
@@ -68,21 +68,19 @@ def landing_stream_job(spark: SparkSession, landing_dir: str, landing_glob: str
         scores.write(scoring.score_rows(unscored, scorer, now), batch_id)
 
     reader = spark.readStream.schema(LANDING_SCHEMA)
-    if landing_glob:
-        reader = reader.option("pathGlobFilter", landing_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing_dir)
+    stream = table_stream(reader, spark, landing_path)
     run_available(stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{state_dir}/checkpoint"))
     return appended.read()
 
 
-def stream_landing_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_landing_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the landing table into bronze and score new comments; returns
     the rows added to bronze."""
-    state_dir = new_run_dir(spark, "stream_landing_refresh")
+    state_dir = state_dir or new_run_dir(spark, "stream_landing_refresh")
     return landing_stream_job(
-        spark, tables_dir, "landing_fetches.parquet",
+        spark, table_path(tables_dir, "landing_fetches"),
         spark.read.schema(BRONZE_SCHEMA).parquet(table_path(tables_dir, "raw_social_events")),
         read_table(spark, tables_dir, "score_cache"), read_table(spark, tables_dir, "sentiment_lexicon"),
         state_dir)

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from engagekit.sources.store import path_exists
+from engagekit.sources.store import is_folder, path_exists
 
 
 class BatchTable:
@@ -37,6 +38,16 @@ class BatchTable:
         df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
 
+def table_stream(reader: DataStreamReader, spark: SparkSession, path: str) -> DataFrame:
+    """Stream a Parquet table that is a folder of files or a single file.
+
+    File streams watch folders, so a single file is found by name in the folder it lies in."""
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
 def run_available(stream_writer) -> None:
     """Process everything available now, then stop."""
     query = stream_writer.trigger(availableNow=True).start()
