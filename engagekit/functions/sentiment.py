@@ -4,7 +4,7 @@ The default scorer is a small valence lexicon in the spirit of Hutto and
 Gilbert's VADER (ICWSM 2014): sum the integer valences of the words, flip the
 valence of a word that directly follows a negator, and squash the sum ``s``
 into [-1, 1] with ``s / sqrt(s*s + 25)``. It runs entirely as built-in array
-expressions with the lexicon attached as a one-row broadcast, so scoring adds
+expressions with the lexicon as a constant looked up by hash, so scoring adds
 no shuffle and no Python to the plan.
 
 A scorer is any callable ``scorer(df, text_col) -> df`` that adds a
@@ -14,13 +14,15 @@ A scorer is any callable ``scorer(df, text_col) -> df`` that adds a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import col_
-from engagekit.functions.text import ensure_bounded
+from engagekit.functions.lookup import word_lookup
 
 # Tokens for scoring: maximal runs of Unicode letters and digits.
 SCORE_SPLIT_PATTERN = r"[^\p{L}\p{N}]+"
@@ -29,8 +31,6 @@ APOSTROPHES = "'’"
 # Squashing constant of the score.
 SQUASH = 25.0
 
-MAX_LEXICON_WORDS = 1_000_000
-
 
 class Scorer(Protocol):
     def __call__(self, df: DataFrame, text_col: str = "comment_text") -> DataFrame: ...
@@ -42,45 +42,40 @@ def score_tokens(text: str | Column) -> Column:
     return F.split(t, SCORE_SPLIT_PATTERN)
 
 
-def lexicon_score(words: str | Column, lexicon_map: str | Column) -> Column:
-    """Score of the scoring tokens ``words`` (see :func:`score_tokens`) given a
-    map word -> struct(valence, is_negator).
+def lexicon_score(words: str | Column, entry: Callable[[Column], Column]) -> Column:
+    """Score of the scoring tokens ``words`` (see :func:`score_tokens`); ``entry``
+    gives a word's struct(valence, is_negator).
 
     ``words`` should be a column reference, not an expression: the lambda
     looks back one token, and an inline expression would be re-evaluated for
     every token."""
-    lex = col_(lexicon_map)
     words = col_(words)
 
     def signed(word, i):
-        valence = F.coalesce(lex[word]["valence"], F.lit(0)).cast("bigint")
+        valence = F.coalesce(entry(word)["valence"], F.lit(0)).cast("bigint")
         after_negator = F.coalesce(
-            F.when(i > 0, lex[F.get(words, i - 1)]["is_negator"]), F.lit(False))
-        return F.when(after_negator, -valence).otherwise(valence)
+            F.when(i > 0, entry(F.get(words, i - 1))["is_negator"]), F.lit(False))
+        return F.when(valence == 0, F.lit(0).cast("bigint")).when(after_negator, -valence).otherwise(valence)
 
     total = F.aggregate(F.transform(words, signed), F.lit(0).cast("bigint"), lambda acc, x: acc + x)
     s = total.cast("double")
     return F.when(s == 0, F.lit(0.0)).otherwise(s / F.sqrt(s * s + F.lit(SQUASH)))
 
 
-def lexicon_row(lexicon: DataFrame) -> DataFrame:
-    """One row holding the lexicon as a map word -> struct(valence, is_negator)."""
-    ensure_bounded(lexicon, MAX_LEXICON_WORDS, "sentiment lexicon")
-    entries = lexicon.where(F.col("word").isNotNull()).select(
-        F.lower("word").alias("word"),
-        F.struct(F.col("valence").cast("int").alias("valence"),
-                 F.coalesce(F.col("is_negator"), F.lit(False)).alias("is_negator")).alias("entry"))
-    return entries.agg(F.map_from_entries(F.collect_list(F.struct("word", "entry"))).alias("_lexicon"))
-
-
 class LexiconScorer:
     """Default scorer: valence lexicon with one-word negation."""
 
     def __init__(self, lexicon: DataFrame):
         self.lexicon = lexicon
 
+    @cached_property
+    def entry(self) -> Callable[[Column], Column]:
+        return word_lookup(self.lexicon.select(
+            F.lower("word").alias("word"),
+            F.struct(F.col("valence").cast("int").alias("valence"),
+                     F.coalesce(F.col("is_negator"), F.lit(False)).alias("is_negator")).alias("value")),
+            "struct<valence:int,is_negator:boolean>")
+
     def __call__(self, df: DataFrame, text_col: str = "comment_text") -> DataFrame:
-        attached = (df.crossJoin(F.broadcast(lexicon_row(self.lexicon)))
-                    .withColumn("_words", score_tokens(text_col)))
-        return (attached.withColumn("sentiment_score", lexicon_score("_words", "_lexicon"))
-                .drop("_lexicon", "_words"))
+        return (df.withColumn("_words", score_tokens(text_col))
+                .withColumn("sentiment_score", lexicon_score("_words", self.entry)).drop("_words"))

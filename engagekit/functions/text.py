@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import col_
+from engagekit.functions.lookup import word_lookup
 
 # Word characters: Unicode letters, digits and underscore.
 WORD_CLASS = r"\p{L}\p{N}_"
@@ -33,9 +34,6 @@ SPLIT_PATTERN = rf"[{SPACE_CLASS}]+"
 
 MIN_TOKEN_LENGTH = 3
 
-# Upper bound on the stop list that is shipped to every task.
-MAX_STOP_WORDS = 100_000
-
 
 def clean_tokens(text: str | Column) -> Column:
     """Cleaned, lower-cased tokens longer than two code points, in text order;
@@ -48,31 +46,8 @@ def clean_tokens(text: str | Column) -> Column:
     return F.coalesce(kept, F.array().cast("array<string>"))
 
 
-def drop_stop_words(tokens: str | Column, stop_set: str | Column) -> Column:
-    """Drop tokens that are keys of ``stop_set`` (a map<string, boolean>)."""
-    s = col_(stop_set)
-    return F.filter(col_(tokens), lambda w: ~F.coalesce(s[w], F.lit(False)))
-
-
-def ensure_bounded(df: DataFrame, max_rows: int, what: str) -> None:
-    """Fail unless ``df`` has at most ``max_rows`` rows (checked before it is
-    shipped whole to every task)."""
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; too large to ship to every task")
-
-
-def stop_set_row(stop_words: DataFrame) -> DataFrame:
-    """One row holding every stop word (any language) as a map key."""
-    ensure_bounded(stop_words, MAX_STOP_WORDS, "stop word list")
-    words = stop_words.where(F.col("word").isNotNull()).select(F.lower("word").alias("word")).distinct()
-    return words.agg(
-        F.map_from_entries(F.collect_list(F.struct("word", F.lit(True)))).alias("_stop_set"))
-
-
 def with_word_tokens(df: DataFrame, text_col: str, stop_words: DataFrame, out: str = "tokens") -> DataFrame:
-    """Add ``out``: the cleaned tokens of ``text_col`` without stop words.
-
-    The stop list is attached as a one-row broadcast, so tokenizing needs no
-    shuffle at all."""
-    joined = df.crossJoin(F.broadcast(stop_set_row(stop_words)))
-    return joined.withColumn(out, drop_stop_words(clean_tokens(text_col), "_stop_set")).drop("_stop_set")
+    """Add ``out``: the cleaned tokens of ``text_col`` without stop words (any language)."""
+    stopped = word_lookup(stop_words.select(F.lower("word").alias("word"), F.lit(True).alias("value")).distinct(),
+                          "boolean")
+    return df.withColumn(out, F.filter(clean_tokens(text_col), lambda w: stopped(w).isNull()))
