@@ -34,7 +34,7 @@ def without_known_keys(batch: DataFrame, known: DataFrame, key: str,
     remaining anti join is between two small inputs. Larger batches fall
     back to a shuffled anti join."""
     keys = batch.select(key).where(F.col(key).isNotNull())
-    if keys.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
+    if keys.count() <= max_broadcast_keys:
         seen = known.select(key).join(F.broadcast(keys), key, "left_semi")
         return batch.join(seen, key, "left_anti")
     return batch.join(known.select(key), key, "left_anti")
@@ -45,6 +45,6 @@ def join_checked_small(big: DataFrame, small: DataFrame, on: list[str], how: str
     """Join ``big`` with ``small``, broadcasting ``small`` when its row count
     is within ``max_rows`` (checked first), so a hot key on the big side is
     never gathered into one shuffle partition; otherwise a shuffled join."""
-    if small.limit(max_rows + 1).count() <= max_rows:
+    if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

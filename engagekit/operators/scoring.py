@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from engagekit.functions.columns import (epoch_to_ntz, json_long, json_string, ntz, parse_payload,
                                          sentiment_label, sentiment_strength, surrogate_key)
 from engagekit.functions.sentiment import Scorer
-from engagekit.functions.text import ensure_bounded
-from engagekit.operators.dedupe import keep_first
+from engagekit.operators.dedupe import join_checked_small, keep_first
 
 EPOCH_START = "1970-01-01 00:00:00"
-MAX_PLATFORMS = 10_000
 
 SCORE_COLUMNS = ["comment_key", "platform", "comment_text", "created_at", "ingested_at", "sentiment_score",
                  "sentiment_label", "sentiment_strength", "scored_at"]
@@ -81,18 +79,15 @@ def comment_sentiment(bronze: DataFrame, scorer: Scorer, now: str, keys: DataFra
 
 
 def high_water_marks(cache: DataFrame) -> DataFrame:
-    """Latest scored load time per platform (small: one row per platform)."""
-    marks = cache.groupBy("platform").agg(F.max("ingested_at").alias("mark_at"))
-    ensure_bounded(marks, MAX_PLATFORMS, "platform list")
-    return marks
+    """Latest scored load time per platform."""
+    return cache.groupBy("platform").agg(F.max("ingested_at").alias("mark_at"))
 
 
 def with_marks(versions: DataFrame, cache: DataFrame | None) -> DataFrame:
     """Attach each row's platform mark, 1970-01-01 when the cache has none."""
     if cache is None:
         return versions.withColumn("mark_at", ntz(EPOCH_START))
-    marks = F.broadcast(high_water_marks(cache))
-    joined = versions.join(marks, "platform", "left")
+    joined = join_checked_small(versions, high_water_marks(cache), ["platform"], "left")
     return joined.withColumn("mark_at", F.coalesce(F.col("mark_at"), ntz(EPOCH_START)))
 
 

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from engagekit.functions.columns import surrogate_key
 from engagekit.operators.dedupe import keep_first
 
-MAX_ROUNDS = 64
-
 
 def resolve_threads(nodes: DataFrame) -> DataFrame:
     """``nodes``: (comment_key, platform, native_comment_id, parent_id), one row
@@ -28,7 +26,9 @@ def resolve_threads(nodes: DataFrame) -> DataFrame:
     (comment_key, platform, native_comment_id, root_comment_id, depth, orphan)."""
     ids = nodes.select("platform", F.col("native_comment_id").alias("parent_id")).where(
         F.col("parent_id").isNotNull()).distinct().withColumn("_present", F.lit(True))
-    typed = nodes.join(ids, ["platform", "parent_id"], "left")
+    # Most comments have no parent; they stay out of the join, where they would share one key.
+    replies = nodes.where(F.col("parent_id").isNotNull()).join(ids, ["platform", "parent_id"], "left")
+    typed = replies.unionByName(nodes.where(F.col("parent_id").isNull()).withColumn("_present", F.lit(None)))
     top = F.col("parent_id").isNull() | F.col("_present").isNull()
     state = typed.select(
         "comment_key", "platform", "native_comment_id",
@@ -40,9 +40,7 @@ def resolve_threads(nodes: DataFrame) -> DataFrame:
         top.alias("done")).checkpoint()
 
     n_pending = state.where(~F.col("done")).count()
-    for _ in range(MAX_ROUNDS):
-        if n_pending == 0:
-            break
+    while n_pending:
         pending = state.where(~F.col("done"))
         anc = state.select(
             "platform", F.col("native_comment_id").alias("anc"), F.col("anc").alias("a_anc"),

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from engagekit.functions.sentiment import LexiconScorer
 from engagekit.operators import marts, reports, staging
-from engagekit.sources.tables import read_table
+from engagekit.sources.store import path_exists
+from engagekit.sources.tables import read_table, table_path
 
 DEFAULT_NOW = "2025-07-12 00:00:00"
 
@@ -36,6 +37,11 @@ class Tables:
     def cache(self) -> DataFrame:
         return self.table("score_cache")
 
+    @cached_property
+    def earlier_scores(self) -> DataFrame | None:
+        """The score cache, or None before the first scoring run."""
+        return self.cache if path_exists(self.spark, table_path(self.tables_dir, "score_cache")) else None
+
     @cached_property
     def landing(self) -> DataFrame:
         return self.table("landing_fetches")

@@ -69,4 +69,4 @@ def score_with_learned_model(spark: SparkSession, tables_dir: str, now: str = DE
     model.write().overwrite().save(f"{run_dir}/model")
     scorer = learn.LearnedScorer(model, t.lexicon)
     table = VersionedTable(spark, f"{run_dir}/score_cache", SCORE_SCHEMA)
-    return score_incrementally(t.bronze, table, scorer, now, "mark", seed=t.cache)
+    return score_incrementally(t.bronze, table, scorer, now, "mark", seed=t.earlier_scores)

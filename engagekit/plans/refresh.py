@@ -74,7 +74,7 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str, now: str = DEFAULT_
     load_landing(spark, t.landing, bronze, now, f"{root}/quarantine", "1")
     extended = bronze.read()
     cache_table = VersionedTable(spark, f"{root}/score_cache", SCORE_SCHEMA)
-    cache = score_incrementally(extended, cache_table, t.scorer, now, "mark", seed=t.cache)
+    cache = score_incrementally(extended, cache_table, t.scorer, now, "mark", seed=t.earlier_scores)
     counts = build_gold(spark, extended, cache, root, env)
     counts["raw_social_events"] = extended.count()
     counts["score_cache"] = cache.count()

@@ -51,20 +51,26 @@ def score_incrementally(bronze: DataFrame, cache_table: VersionedTable, scorer:
     return cache_table.read(version)
 
 
-def _run(spark: SparkSession, tables_dir: str, job: str, strategy: str, now: str) -> DataFrame:
+def _run(spark: SparkSession, tables_dir: str, output_dir: str, strategy: str, now: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    table = VersionedTable(spark, f"{new_run_dir(spark, job)}/score_cache", SCORE_SCHEMA)
-    return score_incrementally(t.bronze, table, t.scorer, now, strategy, seed=t.cache)
+    table = VersionedTable(spark, f"{output_dir}/score_cache", SCORE_SCHEMA)
+    return score_incrementally(t.bronze, table, t.scorer, now, strategy, seed=t.earlier_scores)
 
 
-def incremental_comment_scoring(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
-    """Score comments loaded after each platform's mark and upsert them."""
-    return _run(spark, tables_dir, "incremental_comment_scoring", "mark", now)
+def incremental_comment_scoring(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW,
+                                output_dir: str | None = None) -> DataFrame:
+    """Score comments loaded after each platform's mark and upsert them; every comment without a cache.
 
+    A run with the ``output_dir`` of an earlier one continues from the cache it left."""
+    return _run(spark, tables_dir, output_dir or new_run_dir(spark, "incremental_comment_scoring"), "mark", now)
 
-def upsert_missing_scores(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
-    """Score every comment without a current cache row, catching late rows."""
-    return _run(spark, tables_dir, "upsert_missing_scores", "missing", now)
+
+def upsert_missing_scores(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW,
+                          output_dir: str | None = None) -> DataFrame:
+    """Score every comment without a current cache row, catching late rows.
+
+    A run with the ``output_dir`` of an earlier one continues from the cache it left."""
+    return _run(spark, tables_dir, output_dir or new_run_dir(spark, "upsert_missing_scores"), "missing", now)
 
 
 def backfill_scores_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,10 +84,15 @@ def backfill_scores_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     run_dir = new_run_dir(spark, "backfill_scores_by_run")
     runs_path = f"{run_dir}/score_cache_by_run"
-    additions = scoring.replayed_run_scores(t.bronze, t.scorer).withColumn(
-        "run", F.date_format("scored_at", "yyyyMMdd'T'HHmmss"))
+    additions = scoring.replayed_run_scores(t.bronze, t.scorer).withColumn("run", F.col("scored_at"))
     additions.sortWithinPartitions("run").write.parquet(runs_path)
-    by_run = spark.read.schema(f"{SCORE_SCHEMA}, run string").parquet(runs_path)
+    by_run = spark.read.schema(f"{SCORE_SCHEMA}, run timestamp_ntz").parquet(runs_path)
     final_path = f"{run_dir}/score_cache"
     scoring.cache_from_runs(by_run.drop("run")).select(*scoring.SCORE_COLUMNS).write.parquet(final_path)
     return spark.read.schema(SCORE_SCHEMA).parquet(final_path)
+
+
+def cache_as_of(spark: SparkSession, runs_path: str, run: str) -> DataFrame:
+    """The score cache as the replayed run at load time ``run`` left it."""
+    by_run = spark.read.schema(f"{SCORE_SCHEMA}, run timestamp_ntz").parquet(runs_path)
+    return scoring.cache_from_runs(by_run.where(F.col("run") <= F.lit(run).cast("timestamp_ntz")).drop("run"))
