@@ -110,7 +110,7 @@ def fit(x: np.ndarray, first: np.ndarray, labels: np.ndarray, width: int = 24, s
         rate: float = 0.01, decay: float = 1e-4, seed: int = 3) -> AttentionModel:
     """Train on whole bags with Adam."""
     share = float(labels.mean()) if len(labels) else 0.5
-    if not 0 < share < 1:
+    if not len(labels) or share in (0, 1):
         return AttentionModel({}, share)
     rng = np.random.default_rng(seed)
     shapes = {"code": (x.shape[1], width), "look": (width, width), "gate": (width, width), "weigh": (width,),
