@@ -16,9 +16,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 class BytePairCoder:
     """A byte-level BPE tokenizer file with the table of byte pairs its tokens hold."""
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 150_000):
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         # Byte-level vocabularies write each byte as one printable character: visible
@@ -59,16 +59,17 @@ class BytePairCoder:
         for token in ordered:
             pairs = np.frombuffer(token, dtype=np.uint8)
             self.joined[pairs[:-1], pairs[1:]] = True
-        self.seen: dict[str, list[int]] = {}
+        self.seen: dict[str, bytes] = {}
         self.remembered = remembered
 
-    def _ranks(self, fragment: str) -> list[int]:
+    def _ranks(self, fragment: str) -> bytes:
         found = self.seen.get(fragment)
         if found is None:
             if any(text in fragment for text in self.special):
                 found = self.encoding.encode(fragment, allowed_special="all")
             else:
                 found = self.encoding.encode_ordinary(fragment)
+            found = array("I", found).tobytes()
             if len(fragment) < 50:
                 self.seen[fragment] = found
         return found
@@ -96,8 +97,8 @@ class BytePairCoder:
         if len(self.seen) > self.remembered:
             self.seen.clear()
         coded = list(map(self._ranks, distinct))
-        sizes = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
-        pool = self.ids[np.fromiter(chain.from_iterable(coded), dtype=np.int64, count=int(sizes.sum()))]
+        sizes = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded)) // 4
+        pool = self.ids[np.frombuffer(b"".join(coded), dtype=np.uint32)]
         # The ids of fragment k stand in the pool from its distinct form's place on.
         counts = sizes[which]
         ends = np.cumsum(counts)
@@ -120,7 +121,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole, text):
+            for batch in text_slices(whole, text, 2 << 20):
                 found, starts = _coder(tokenizer_path).encode(batch[text])
                 column = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found.view(np.int32)))
                 yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, ids])
@@ -137,7 +138,7 @@ def round_trips(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(tokenizer_path)
         for whole in batches:
-            for batch in text_slices(whole, text):
+            for batch in text_slices(whole, text, 2 << 20):
                 found, starts = coder.encode(batch[text])
                 rows = [found[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([
