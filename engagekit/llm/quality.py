@@ -133,7 +133,7 @@ def fit(x: np.ndarray, first: np.ndarray, labels: np.ndarray, width: int = 24, s
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-          max_docs: int = 6000, max_passages: int = 60_000) -> AttentionModel:
+          max_docs: int = 4000, max_passages: int = 30_000) -> AttentionModel:
     """Learn from at most ``max_docs`` labelled documents, picked by the hash of their key.
 
     Documents are whole; the last ones are left out where all passages would exceed ``max_passages``.
