@@ -25,6 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +39,10 @@ SINGLE = 85
 START, END, RARE = 0, 1, 2
 CLASSES = 3 + SINGLE + TOPICS * BANDS
 #: Rows of weights for pairs of classes.
-HASHED = 1 << 13
+HASHED = 1 << 12
 END_WORD = np.uint64(0)
 #: Most words whose counts are sent to every task; the counts of others are joined.
-MOST_WORDS = 1 << 19
+MOST_WORDS = 1 << 18
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -244,7 +245,10 @@ def train_classes(counts: DataFrame, rounds: int = 12, prior: float = 2.0) -> Cl
     """
     model = ClassModel(np.zeros((CLASSES, CLASSES)), np.zeros((CLASSES, CLASSES)), np.zeros((HASHED, CLASSES)))
     for _ in range(rounds):
-        def run(parts: Iterator[pd.DataFrame], now: ClassModel = model) -> Iterator[pd.DataFrame]:
+        sent = counts.sparkSession.sparkContext.broadcast(model)
+
+        def run(parts: Iterator[pd.DataFrame], sent: Broadcast = sent) -> Iterator[pd.DataFrame]:
+            now = sent.value
             sums = [ClassModel(*(np.zeros_like(w) for w in (now.last, now.before, now.pair))) for _ in range(2)]
             for part in parts:
                 for before, cells in zip(part["before"], part["counts"], strict=True):
@@ -257,10 +261,11 @@ def train_classes(counts: DataFrame, rounds: int = 12, prior: float = 2.0) -> Cl
             for name in ("last", "before", "pair"):
                 seen, expected = (getattr(total, name) for total in sums)
                 rows = np.flatnonzero(seen.any(axis=1))
-                yield pd.DataFrame({"name": name, "row": rows, "seen": [r.tobytes() for r in seen[rows]],
-                                    "expected": [r.tobytes() for r in expected[rows]]})
+                yield pd.DataFrame({"name": name, "row": rows, "seen": [r.astype(np.float32).tobytes() for r in seen[rows]],
+                                    "expected": [r.astype(np.float32).tobytes() for r in expected[rows]]})
 
         found = counts.mapInPandas(run, "name string, row long, seen binary, expected binary").toPandas()
+        sent.destroy()
         moved = {}
         for name in ("last", "before", "pair"):
             own = found[found["name"] == name]
@@ -268,7 +273,8 @@ def train_classes(counts: DataFrame, rounds: int = 12, prior: float = 2.0) -> Cl
             seen, expected = np.zeros_like(weights), np.zeros_like(weights)
             for total, column in ((seen, "seen"), (expected, "expected")):
                 if len(own):
-                    np.add.at(total, own["row"].to_numpy(), np.frombuffer(b"".join(own[column])).reshape(len(own), -1))
+                    np.add.at(total, own["row"].to_numpy(), np.frombuffer(b"".join(own[column]), np.float32)
+                              .reshape(len(own), -1))
             moved[name] = weights + (seen - expected) / (np.maximum(seen, expected) + prior) / 3
         model = ClassModel(**moved)
     return model
@@ -281,8 +287,7 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
     vocabulary = frequent_words(counts)
     model = train_classes(written(count_classes(training, vocabulary).repartition(8, "before"),
                                   "language_model_classes"))
-    table = np.concatenate([model.log_probability(b) for b in range(CLASSES)]) / np.log(10)
-    table = table.astype(np.float32)
+    table = np.concatenate([(model.log_probability(b) / np.log(10)).astype(np.float32) for b in range(CLASSES)])
     by_class = np.bincount(vocabulary.classes, vocabulary.counts + 0.5, minlength=CLASSES)
     in_class = np.log10((vocabulary.counts + 0.5) / by_class[vocabulary.classes])
     base = np.log10(vocabulary.counts + 0.5)
