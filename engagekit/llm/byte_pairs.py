@@ -125,6 +125,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str =
                 found, starts = _coder(tokenizer_path).encode(batch[text])
                 column = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found.view(np.int32)))
                 yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, ids])
+        _coder(tokenizer_path).seen.clear()
 
     return docs.mapInArrow(run, f"{_schema(docs)}, `{ids}` array<int>")
 
@@ -146,6 +147,7 @@ def round_trips(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text:
                     pa.array([hashlib.sha256(r.astype("<u4").tobytes()).hexdigest() for r in rows]),
                     pa.array([hashlib.sha256(coder.decode(r).encode()).hexdigest() for r in rows])],
                     [key, "n_tokens", "ids_sha256", "decoded_sha256"])
+        coder.seen.clear()
 
     return docs.select(key, text).mapInArrow(
         run, f"`{key}` {dict(docs.dtypes)[key]}, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -57,7 +57,7 @@ def common_shingles(docs: DataFrame, words: int, most: int = 1 << 20) -> np.ndar
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole, "text", 16 << 20):
+            for batch in text_slices(whole, "text", 8 << 20):
                 together = np.sort(np.concatenate([np.zeros(0, np.uint64), *_sets(batch["text"], words)]))
                 edges = np.flatnonzero(np.append(True, together[1:] != together[:-1])) if len(together) else together
                 counts = np.diff(np.append(edges, len(together))).astype(np.int64)

@@ -7,6 +7,7 @@ operations instead of a Python loop over words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +38,15 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data, offsets - offsets[0]
 
 
-def text_slices(batch: pa.RecordBatch, column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def free_unused_memory() -> None:
+    """Return freed memory to the machine: Python workers live on and share it with the next stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
+def text_slices(batch: pa.RecordBatch, column: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of a batch whose texts hold about ``most`` bytes; one long text may be more."""
     _, ends = text_bytes(batch[column])
     at = 0
@@ -45,6 +54,7 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = 4 << 20) -> Iter
         end = max(at + 1, int(np.searchsorted(ends, ends[at] + most, side="right")) - 1)
         yield batch.slice(at, end - at)
         at = end
+    free_unused_memory()
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
