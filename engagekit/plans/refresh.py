@@ -15,6 +15,7 @@ from engagekit.plans.context import DEFAULT_NOW, Tables
 from engagekit.plans.ingest import load_landing
 from engagekit.plans.scoring import score_incrementally
 from engagekit.sources.bronze import BronzeLog
+from engagekit.sources.gold import read_gold
 from engagekit.sources.store import VersionedTable, namespace, new_run_dir
 from engagekit.sources.tables import SCORE_SCHEMA, table_path
 
@@ -58,6 +59,28 @@ def refresh_gold(spark: SparkSession, tables_dir: str, env: str = "prod") -> Dat
     return _counts_frame(spark, build_gold(spark, t.bronze, t.cache, root, env))
 
 
+def dashboard_extracts(spark: SparkSession, tables_dir: str, gold_root: str | None = None,
+                       env: str = "prod") -> DataFrame:
+    """The three report inputs served from gold, in one frame.
+
+    ``extract`` names the input a row belongs to; the column of that name holds the
+    row and the other two are NULL. Gold is read from ``gold_root``, where an earlier
+    refresh wrote it, and is built first when none is given.
+    """
+    if gold_root is None:
+        t = Tables(spark, tables_dir)
+        gold_root = new_run_dir(spark, "dashboard_extracts")
+        build_gold(spark, t.bronze, t.cache, gold_root, env)
+    gold = read_gold(spark, gold_root, env)
+
+    def tagged(name: str, df: DataFrame) -> DataFrame:
+        return df.select(F.lit(name).alias("extract"), "post_key", F.struct(*df.columns).alias(name))
+
+    return (tagged("post_feed", gold.feed)
+            .unionByName(tagged("scored_comments", gold.scored_comments), allowMissingColumns=True)
+            .unionByName(tagged("comment_sentiment_summary", gold.summary), allowMissingColumns=True))
+
+
 def end_to_end_refresh(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW,
                        env: str = "prod") -> DataFrame:
     """Landing to gold: load landing into bronze, score new comments, rebuild gold.

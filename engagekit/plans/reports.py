@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from engagekit.operators import reports as r
 from engagekit.plans.context import Tables
@@ -183,16 +182,3 @@ def platform_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts published, comments written and distinct commenters per platform and day."""
     t = Tables(spark, tables_dir)
     return r.platform_daily_activity(t.posts, t.comments)
-
-
-def dashboard_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three report inputs in one frame, tagged by extract: the feed, the
-    scored comments and the daily summary, each as a JSON record keyed by
-    its post."""
-    t = Tables(spark, tables_dir)
-    def tagged(name: str, df: DataFrame) -> DataFrame:
-        return df.select(F.lit(name).alias("extract"), "post_key",
-                         F.to_json(F.struct(*[c for c in df.columns])).alias("record"))
-    return (tagged("post_feed", t.feed)
-            .unionByName(tagged("scored_comments", r.scored_comments(t.comments)))
-            .unionByName(tagged("comment_sentiment_summary", t.summary)))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
+from engagekit.operators.reports import scored_comments
 from engagekit.plans.context import Tables
-from engagekit.plans.refresh import build_gold, end_to_end_refresh
+from engagekit.plans.refresh import build_gold, dashboard_extracts, end_to_end_refresh
 from engagekit.sources.gold import read_gold
 from engagekit.sources.tables import LANDING_SCHEMA
 
@@ -20,6 +22,14 @@ def test_reports_from_gold_equal_reports_from_bronze(spark, small, scratch):
     assert sorted(gold.feed.collect()) == sorted(t.feed.collect())
     assert gold.summary.count() == counts["comment_sentiment_summary"]
 
+    # From the stored tables, and from gold built on the way.
+    for extracts in (dashboard_extracts(spark, small, scratch, env="dev"), dashboard_extracts(spark, small)):
+        for name, expected in [("post_feed", t.feed), ("scored_comments", scored_comments(t.comments)),
+                               ("comment_sentiment_summary", t.summary.select(gold.summary.columns))]:
+            found = extracts.where(extracts["extract"] == name).select(f"{name}.*")
+            assert found.columns == expected.columns
+            assert Counter(found.collect()) == Counter(expected.collect())
+
 
 def test_end_to_end_fails_without_usable_input(spark, scratch):
     import os
