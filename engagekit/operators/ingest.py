@@ -161,8 +161,9 @@ def dedupe_batch(events: DataFrame) -> DataFrame:
 
 def unseen_events(batch: DataFrame, bronze: DataFrame) -> DataFrame:
     """Batch events whose id bronze does not hold yet (bronze is filtered by
-    the batch's ids where it is read, not shuffled, when the batch is small)."""
-    return without_known_keys(batch, bronze, "event_id")
+    the batch's ids where it is read, not shuffled, when the batch is small).
+    The batch is checkpointed first, so what it was parsed from is read once."""
+    return without_known_keys(batch.checkpoint(), bronze, "event_id")
 
 
 def new_bronze_rows(landing: DataFrame, bronze: DataFrame, now: str | Column) -> DataFrame:

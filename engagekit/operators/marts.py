@@ -164,30 +164,36 @@ def comment_sentiment_summary(fct_comments: DataFrame) -> DataFrame:
     )
 
 
+def _sightings(df: DataFrame, platform: str, name: str, followers: str | None = None,
+               total_posts: str | None = None, verified: str | None = None) -> DataFrame:
+    return df.select(
+        F.lit(platform).alias("platform"), F.col("user_id").alias("native_user_id"), F.col(name).alias("username"),
+        (F.col(followers) if followers else _null("bigint")).alias("followers"),
+        (F.col(total_posts) if total_posts else _null("bigint")).alias("total_posts"),
+        (F.col(verified) if verified else _null("boolean")).alias("verified"),
+        "ingested_at")
+
+
+def author_sightings(tt_posts: DataFrame, ig_posts: DataFrame) -> DataFrame:
+    """Every appearance of a user as post author, both platforms."""
+    return (_sightings(tt_posts, "tiktok", "username", "author_followers", "author_total_videos")
+            .unionByName(_sightings(ig_posts, "instagram", "author_username", "author_followers",
+                                    "author_total_posts", "author_is_verified")))
+
+
+def commenter_sightings(tt_comments: DataFrame, ig_comments: DataFrame) -> DataFrame:
+    """Every appearance of a user as commenter, both platforms; comments never tell followers."""
+    return (_sightings(tt_comments, "tiktok", "author_username")
+            .unionByName(_sightings(ig_comments, "instagram", "author_username", verified="author_is_verified")))
+
+
 def user_sightings(tt_posts: DataFrame, tt_comments: DataFrame, ig_posts: DataFrame,
                    ig_comments: DataFrame) -> DataFrame:
     """Every appearance of a user as post author or commenter, both platforms."""
-    def shape(df, platform, uid, name, followers, total_posts, verified):
-        return df.select(
-            F.lit(platform).alias("platform"), F.col(uid).alias("native_user_id"), F.col(name).alias("username"),
-            (F.col(followers) if followers else _null("bigint")).alias("followers"),
-            (F.col(total_posts) if total_posts else _null("bigint")).alias("total_posts"),
-            (F.col(verified) if verified else _null("boolean")).alias("verified"),
-            "ingested_at")
-    return (shape(tt_posts, "tiktok", "user_id", "username", "author_followers", "author_total_videos", None)
-            .unionByName(shape(tt_comments, "tiktok", "user_id", "author_username", None, None, None))
-            .unionByName(shape(ig_posts, "instagram", "user_id", "author_username", "author_followers",
-                               "author_total_posts", "author_is_verified"))
-            .unionByName(shape(ig_comments, "instagram", "user_id", "author_username", None, None,
-                               "author_is_verified")))
+    return author_sightings(tt_posts, ig_posts).unionByName(commenter_sightings(tt_comments, ig_comments))
 
 
-def dim_users(tt_posts: DataFrame, tt_comments: DataFrame, ig_posts: DataFrame,
-              ig_comments: DataFrame) -> DataFrame:
-    """One row per (platform, native user id): the most complete sighting,
-    preferring known followers, then known post total, then known verified
-    flag, then the newest."""
-    sightings = user_sightings(tt_posts, tt_comments, ig_posts, ig_comments)
+def _best_sightings(sightings: DataFrame) -> DataFrame:
     best = keep_first(
         sightings, ["platform", "native_user_id"],
         [F.col("followers").isNotNull().desc(), F.col("total_posts").isNotNull().desc(),
@@ -203,6 +209,32 @@ def dim_users(tt_posts: DataFrame, tt_comments: DataFrame, ig_posts: DataFrame,
     )
 
 
+def dim_users(tt_posts: DataFrame, tt_comments: DataFrame, ig_posts: DataFrame,
+              ig_comments: DataFrame) -> DataFrame:
+    """One row per (platform, native user id): the most complete sighting,
+    preferring known followers, then known post total, then known verified
+    flag, then the newest."""
+    return _best_sightings(user_sightings(tt_posts, tt_comments, ig_posts, ig_comments))
+
+
+def post_authors(tt_posts: DataFrame, tt_comments: DataFrame, ig_posts: DataFrame,
+                 ig_comments: DataFrame) -> DataFrame:
+    """The rows of :func:`dim_users` that belong to post authors.
+
+    A sighting with known followers always wins and comments never tell them,
+    so comments, by far the larger part, are read only when some author's posts
+    don't tell followers either (looked up when this is called)."""
+    sightings = author_sightings(tt_posts, ig_posts)
+    unclear = (sightings.groupBy("platform", "native_user_id").agg(F.max("followers").alias("followers"))
+               .where(F.col("followers").isNull()))
+    if not unclear.isEmpty():
+        c, u = commenter_sightings(tt_comments, ig_comments).alias("c"), unclear.alias("u")
+        same = (F.col("c.platform") == F.col("u.platform")) & F.col("c.native_user_id").eqNullSafe(
+            F.col("u.native_user_id"))
+        sightings = sightings.unionByName(c.join(u, same, "left_semi"))
+    return _best_sightings(sightings)
+
+
 def dim_date(spark: SparkSession, start: str = DEFAULT_CALENDAR_START,
              end: str = DEFAULT_CALENDAR_END) -> DataFrame:
     """Calendar: one row per day from ``start`` to ``end`` inclusive."""

@@ -31,8 +31,8 @@ def _z(c: str) -> F.Column:
 def post_feed(posts: DataFrame, dates: DataFrame, users: DataFrame) -> DataFrame:
     """Posts joined to their creation day in the calendar and their author.
 
-    The calendar is bounded by its date range, so it is broadcast; the user
-    dimension grows with commenters and is left to the planner."""
+    ``users`` needs no more than the posts' authors. The calendar is bounded by
+    its date range, so it is broadcast; the users are left to the planner."""
     cal = F.broadcast(dates.select("date_day"))
     with_day = posts.join(cal, posts["created_date_key"] == cal["date_day"], "inner")
     authors = users.select("user_key", "username", "author_followers")

@@ -96,6 +96,11 @@ class Tables:
     def users(self) -> DataFrame:
         return marts.dim_users(self.tt_posts, self.tt_comments, self.ig_posts, self.ig_comments)
 
+    @cached_property
+    def authors(self) -> DataFrame:
+        """The users who wrote posts."""
+        return marts.post_authors(self.tt_posts, self.tt_comments, self.ig_posts, self.ig_comments)
+
     @cached_property
     def dates(self) -> DataFrame:
         return marts.dim_date(self.spark)
@@ -103,7 +108,12 @@ class Tables:
     # report inputs
     @cached_property
     def feed(self) -> DataFrame:
-        return reports.post_feed(self.posts, self.dates, self.users)
+        return reports.post_feed(self.posts, self.dates, self.authors)
+
+    @cached_property
+    def stored_feed(self) -> DataFrame:
+        """The feed computed once, for reports that read it more than once."""
+        return self.feed.checkpoint()
 
     @cached_property
     def feed_summary(self) -> DataFrame:

@@ -32,7 +32,8 @@ def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _filtered(spark: SparkSession, tables_dir: str, preset: str, start: str | None = None,
               end: str | None = None, platforms: Sequence[str] | None = None,
               accounts: Sequence[str] | None = None) -> DataFrame:
-    feed = Tables(spark, tables_dir).feed
+    t = Tables(spark, tables_dir)
+    feed = t.feed if preset == "custom" else t.stored_feed
     window = r.date_window(feed, preset, start, end)
     return r.filter_posts(feed, window, platforms, accounts)
 
@@ -58,7 +59,7 @@ def filter_posts_custom(spark: SparkSession, tables_dir: str, start: str = "2024
 def comments_of_filtered_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comments of the posts kept by the 'Last 30 Days' filter."""
     t = Tables(spark, tables_dir)
-    kept = r.filter_posts(t.feed, r.date_window(t.feed, "last_30_days"))
+    kept = r.filter_posts(t.stored_feed, r.date_window(t.stored_feed, "last_30_days"))
     return r.for_posts(t.comments, kept).select("comment_key", "post_key", "created_at", "sentiment_label")
 
 
@@ -120,7 +121,7 @@ def sentiment_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _top_posts(spark: SparkSession, tables_dir: str, by: str, k: int) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return r.top_posts(t.feed, t.comments, by, k)
+    return r.top_posts(t.stored_feed, t.comments, by, k)
 
 
 def top_posts_by_likes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
