@@ -26,7 +26,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from engagekit.llm.tables import free_name, read
-from engagekit.llm.words import span_hashes, text_bytes, text_slices
+from engagekit.llm.words import free_unused_memory, span_hashes, text_bytes, text_slices
 
 
 # How byte-level vocabularies split text into words before merging bytes.
@@ -36,7 +36,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 class BytePairCoder:
     """A byte-level BPE tokenizer file with the table of byte pairs its tokens hold."""
 
-    def __init__(self, path: str, remembered: int = 150_000):
+    def __init__(self, path: str, remembered: int = 60_000):
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         # Byte-level vocabularies write each byte as one printable character: visible
@@ -62,6 +62,11 @@ class BytePairCoder:
         self.seen: dict[str, bytes] = {}
         self.remembered = remembered
 
+    def forget(self) -> None:
+        """Give back the memory of remembered fragments; the coder itself stays with the worker."""
+        self.seen.clear()
+        free_unused_memory()
+
     def _ranks(self, fragment: str) -> bytes:
         found = self.seen.get(fragment)
         if found is None:
@@ -125,7 +130,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str =
                 found, starts = _coder(tokenizer_path).encode(batch[text])
                 column = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found.view(np.int32)))
                 yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, ids])
-        _coder(tokenizer_path).seen.clear()
+        _coder(tokenizer_path).forget()
 
     return docs.mapInArrow(run, f"{_schema(docs)}, `{ids}` array<int>")
 
@@ -147,7 +152,7 @@ def round_trips(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text:
                     pa.array([hashlib.sha256(r.astype("<u4").tobytes()).hexdigest() for r in rows]),
                     pa.array([hashlib.sha256(coder.decode(r).encode()).hexdigest() for r in rows])],
                     [key, "n_tokens", "ids_sha256", "decoded_sha256"])
-        coder.seen.clear()
+        coder.forget()
 
     return docs.select(key, text).mapInArrow(
         run, f"`{key}` {dict(docs.dtypes)[key]}, n_tokens long, ids_sha256 string, decoded_sha256 string")
