@@ -4,8 +4,10 @@ A menu entry, a licence line or a slogan is rare in the whole corpus but sits
 on a large share of one site's pages. Each line is therefore counted per site,
 and the count is divided by the number of the site's pages.
 
-Defined results: copies of a page count once, so a page delivered many times
-keeps its lines; lines are compared without white space at their ends; blank
+Defined results: copies of a page count once, lightly edited ones too, so a page
+delivered in many versions keeps its lines; versions share at least about 0.6 of
+all their clauses, so pages that differ in less than about a quarter of theirs count
+as versions even where the rest is a template; lines are compared without white space at their ends; blank
 lines are neither counted nor dropped; a NULL site is a site of its own; a NULL
 or empty text stays as it is; repeated rows are all kept and cleaned alike.
 """
@@ -15,13 +17,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from engagekit.llm.components import components
 from engagekit.llm.tables import free_name, read, sized_for_join
 
+#: Clauses in a page's sketch, those that find its partners, and those that two versions of a page share at least.
+SKETCH, FINDING, SHARED = 32, 16, 20
+
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def page_versions(pages: DataFrame) -> DataFrame:
+    """(node, component) for pages (page, text) that have edited copies; a component is one page in all its versions.
+
+    A sketch holds the clause hash next to each of ``SKETCH`` fixed points, so two pages agree in it about
+    as often as in all their clauses. Pages are compared with the first page that has the same clause there.
+    """
+    clauses = F.filter(F.split("text", r"[\n\p{Po}]+"), lambda x: F.trim(x) != "")
+    points = [(i * 0x9E3779B97F4A7C15 + (1 << 63)) % (1 << 64) - (1 << 63) for i in range(1, SKETCH + 1)]
+
+    def nearest(point: int) -> Column:
+        return F.array_min(F.transform("clauses", lambda x: x.bitwiseXOR(F.lit(point))))
+
+    sketches = (pages.select("page", F.transform(clauses, _line_key).alias("clauses")).filter(F.size("clauses") > 0)
+                .select("page", F.array(*map(nearest, points)).alias("sketch")).dropDuplicates(["page"]).checkpoint())
+    spots = sketches.select("page", F.posexplode(F.slice("sketch", 1, FINDING)).alias("point", "clause"))
+    firsts = sized_for_join(spots.groupBy("point", "clause").agg(F.min("page").alias("first"), F.count("*").alias("on"))
+                            .filter("on > 1").drop("on"))
+    pairs = spots.join(firsts, ["point", "clause"]).filter("page != first").select("page", "first").distinct()
+    others = sized_for_join(sketches.join(firsts.select("first").distinct(), F.col("page") == F.col("first"), "left_semi")
+                            .select(F.col("page").alias("first"), F.col("sketch").alias("other")))
+    same = F.size(F.filter(F.zip_with("sketch", "other", lambda x, y: x == y), lambda x: x))
+    return components(pairs.join(sketches, "page").join(others, "first").filter(same >= SHARED)
+                      .select(F.col("page").alias("a"), F.col("first").alias("b")))
+
+
 def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
                       max_ratio: float = 0.02, min_pages: int = 5) -> DataFrame:
     """Lines on more than ``max_ratio`` of their site's pages and on ``min_pages`` pages at least.
@@ -30,9 +61,13 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
     (mean lines per page / max_ratio) of them, however many pages it has.
     """
     pages = docs.select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), F.col(text).alias("text"))
-    totals = pages.groupBy("site").agg(F.count_distinct("page").alias("pages"))
+    versions = sized_for_join(page_versions(pages.select("page", "text")))
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
-    per_line = (pages.select("site", "page", F.explode(F.array_distinct(F.transform(lines, _line_key))).alias("key"))
+    pages = (pages.select("site", "page", F.array_distinct(F.transform(lines, _line_key)).alias("lines"))
+             .join(versions, F.col("page") == F.col("node"), "left")
+             .select("site", F.coalesce("component", "page").alias("page"), "lines"))
+    totals = pages.groupBy("site").agg(F.count_distinct("page").alias("pages"))
+    per_line = (pages.select("site", "page", F.explode("lines").alias("key"))
                 .groupBy("site", "key").agg(F.count_distinct("page").alias("on"))
                 .filter(F.col("on") >= min_pages))
     return (per_line.join(totals.withColumnRenamed("site", "of"), F.col("site").eqNullSafe(F.col("of")))

@@ -35,5 +35,17 @@ def test_lines_on_many_pages_of_a_site_go(spark):
     assert (0, "own 0\n\nshared 0") in got and (30, "menu\nno site") in got
 
 
+def test_edited_copies_keep_their_text_and_lose_the_menu(spark):
+    def page(name, edited=None):
+        lines = [f"{name} line {n}, with some words. And {name} more {n}" for n in range(12)]
+        if edited is not None:
+            lines[edited % 12] += f" edit {edited}"
+        return "\n".join(["menu of the site", *lines])
+
+    rows = [(i, page("news", i), "a", "k", i) for i in range(40)] + [(100 + i, page(f"own{i}"), "a", "k", i) for i in range(20)]
+    found = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: text.removeprefix("menu of the site\n") for i, text, *_ in rows}
+
+
 def test_empty_table(spark):
     assert drop_boilerplate(spark.createDataFrame([], SCHEMA), dropped="n").collect() == []
