@@ -3,7 +3,9 @@
 A source's documents fall into blocks of about ``block_words`` words. A source
 whose share exceeds its size is read whole one or more times, and the rest of its
 share is drawn as whole blocks in a fixed random order; of the last block only
-the documents that still fit are taken. The drawn blocks of all sources are then
+the documents that still fit are taken. A document with more than a hundredth of
+its source's target is a block by itself, passed over where it doesn't fit, so that
+the room it leaves goes to the blocks after it. The drawn blocks of all sources are then
 dealt to output shards down a splitting tree: at every node a multivariate
 hypergeometric draw fixes how many blocks of each source go left and right, as
 if all blocks were shuffled together, without ever ordering them globally.
@@ -72,6 +74,16 @@ def _dealt(quotas: pd.DataFrame, shards: int, seed: int) -> pd.DataFrame:
     return pd.DataFrame({"source": quotas["source"], "ends": list(dealt.cumsum(axis=0).T)})
 
 
+def _with_room(blocks: pd.DataFrame) -> pd.DataFrame:
+    """One source's blocks with the words left for each when its turn comes; single documents go in whole or not at all."""
+    blocks = blocks.sort_values(["turn", "block"], kind="stable")
+    left, room = float(blocks["rest"].iloc[0]), []
+    for block, words in zip(blocks["block"], blocks["words"], strict=True):
+        room.append(0.0 if block < 0 and words > left else left)
+        left = max(left - min(words, room[-1]), 0.0)
+    return blocks.assign(room=room)[["source", "block", "words", "passes", "room"]]
+
+
 def _fitting(docs: pd.DataFrame) -> pd.DataFrame:
     """The documents of one block that fit into the words left for it, tried in random order."""
     docs = docs.sort_values(["order", "doc"], kind="stable")
@@ -102,14 +114,22 @@ def planned_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", te
                                                 F.ceil(F.col("rows") / block_rows)))
                .withColumn("passes", F.coalesce(F.floor(F.try_divide("target", "source_words")), F.lit(0)))
                .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_words")))
-    placed = (sized.join(sized_for_join(sources), F.col("source").eqNullSafe(F.col("of")))
-              .withColumn("block", F.pmod(order("doc"), "blocks")))
+    placed = sized.join(sized_for_join(sources), F.col("source").eqNullSafe(F.col("of")))
+    # Long documents have negative block numbers; all rows of such a document go there.
+    is_long = (F.col("blocks") > 1) & (F.col("rest") > 0) & (
+        F.col("words") > F.greatest(F.col("target") / 100, F.col("source_words") / 10_000))
+    long = sized_for_join(placed.filter(is_long).select(
+        F.col("source").alias("long_of"), F.col("doc").alias("long_doc"), F.lit(True).alias("long")).distinct())
+    placed = (placed.join(long, F.col("source").eqNullSafe(F.col("long_of")) & F.col("doc").eqNullSafe(F.col("long_doc")),
+                          "left")
+              .withColumn("block", F.when(F.col("long"), -1 - order("doc").bitwiseAND(F.lit((1 << 62) - 1)))
+                          .otherwise(F.pmod(order("doc"), "blocks"))).drop("long_of", "long_doc", "long"))
 
     # What is left of a source's target after whole passes is read from its blocks in random order.
-    so_far = Window.partitionBy("source").orderBy(order("block"), "block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (placed.groupBy("source", "block").agg(F.sum("words").alias("words"), F.first("passes").alias("passes"),
                                                     F.first("rest").alias("rest"))
-              .withColumn("room", F.col("rest") - F.coalesce(F.sum("words").over(so_far), F.lit(0)))
+              .withColumn("turn", order("block")).groupBy("source").applyInPandas(
+                  _with_room, "source string, block long, words long, passes long, room double")
               .withColumn("extra", (F.col("room") > 0).cast("int"))).checkpoint()
     last = sized_for_join(blocks.filter((F.col("room") > 0) & (F.col("room") < F.col("words")))
                           .select(F.col("source").alias("of"), F.col("block").alias("at"), "room"))

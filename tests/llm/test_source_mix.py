@@ -55,6 +55,14 @@ def test_taken_words_meet_the_targets(spark):
     assert sorted(map(str, found.collect())) == sorted(map(str, again.collect()))
 
 
+def test_a_very_long_document_leaves_its_room_to_others(spark):
+    rows = [(1000 * k + i, "w " * (3000 if i == 0 else 30), f"site {k}", "x", 1) for k in range(24) for i in range(301)]
+    found = planned_mix(spark.createDataFrame(rows, SCHEMA), weights=(1,), share=0.6, block_words=1000, shards=2)
+    for r in found.groupBy("source").agg(F.sum(F.col("size") * F.size("shards")).alias("taken"),
+                                         F.first("target").alias("target")).collect():
+        assert 0.98 * r.target <= r.taken <= r.target
+
+
 def test_mix_has_each_row_as_often_as_planned(spark):
     docs = documents(spark)
     times = {r.doc_id: len(r.shards) for r in planned_mix(docs, block_words=100, shards=8).collect()}
