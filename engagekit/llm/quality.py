@@ -132,11 +132,27 @@ def fit(x: np.ndarray, first: np.ndarray, labels: np.ndarray, width: int = 24, s
     return model
 
 
+def fitting(sizes: np.ndarray, marks: np.ndarray, room: int) -> np.ndarray:
+    """Which documents of ``sizes`` passages train, so that they fill ``room`` passages at most.
+
+    Each label first gets half of the room, then all that still fit follow; very long documents come after
+    the others. Only documents that don't fit the room still free are left out.
+    """
+    keep = np.zeros(len(sizes), dtype=bool)
+    order = np.argsort(sizes > room // 100, kind="stable")
+    for mark in (0, 1, None):
+        free = room // 2 if mark is not None else room - sizes[keep].sum()
+        for at in order[~keep[order] & ((marks[order] == mark) | (mark is None))]:
+            keep[at] = sizes[at] <= free
+            free -= sizes[at] * keep[at]
+    return keep
+
+
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
           max_docs: int = 4000, max_passages: int = 30_000) -> AttentionModel:
     """Learn from at most ``max_docs`` labelled documents, picked by the hash of their key.
 
-    Documents are whole; the last ones are left out where all passages would exceed ``max_passages``.
+    Documents are whole; those that don't fit into ``max_passages`` are left out.
     """
     marked = labels.filter(F.col(label).isin(0, 1)).select(F.col(key), F.col(label).cast("int").alias("mark"))
     marked = marked.dropDuplicates([key]).orderBy(F.xxhash64(key), key).limit(max_docs)
@@ -153,7 +169,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
              .select(F.xxhash64(key).alias("order"), "mark", "text")
              .mapInArrow(run, "order long, mark int, bag binary").toPandas().sort_values("order", kind="stable"))
     sizes = found["bag"].map(len).to_numpy(np.int64) // (2 * FEATURES)
-    keep = np.cumsum(sizes) <= max_passages
+    keep = fitting(sizes, found["mark"].to_numpy(), max_passages)
     x = np.frombuffer(b"".join(found["bag"][keep]), dtype=np.float16).reshape(-1, FEATURES).astype(np.float32)
     return fit(x, np.concatenate([[0], np.cumsum(sizes[keep])]), found["mark"][keep].to_numpy(float))
 

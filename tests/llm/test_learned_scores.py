@@ -44,6 +44,17 @@ def test_attention_gradient_equals_differences():
         assert np.atleast_1d(gradient)[at] == pytest.approx((sides[0] - sides[1]) / 2e-5, abs=1e-6), name
 
 
+def test_a_very_long_document_does_not_end_the_training_sample(spark):
+    texts = ["Good words, all of them. " * 20, "x9 # 7 " * 60]
+    rows = [(i, texts[i % 2] * (200 if i < 4 else 1), "r", 1) for i in range(60)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "id long, quality int")
+    model = quality.train(docs, labels, key="id", max_passages=300)
+    assert model.share == 0.5 and all((r.p > 0.5) == r.id % 2 for r in quality.scored(docs, model, score="p").collect())
+    sizes, marks = np.array([400, 90, 3, 3, 200, 3]), np.array([0, 0, 0, 1, 1, 1])
+    assert quality.fitting(sizes, marks, 300).tolist() == [False, True, True, True, True, True]
+
+
 def test_quality_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, None, "r", 1), (2, "", "r", 1), (3, "word " * 999, "r", 1)], SCHEMA)
     none = spark.createDataFrame([], "id long, quality int")
