@@ -39,10 +39,12 @@ SINGLE = 85
 START, END, RARE = 0, 1, 2
 CLASSES = 3 + SINGLE + TOPICS * BANDS
 #: Rows of weights for pairs of classes.
-HASHED = 1 << 12
+HASHED = 1 << 13
+#: Rows of weights whose gradients are summed together.
+SUMMED = 512
 END_WORD = np.uint64(0)
 #: Most words whose counts are sent to every task; the counts of others are joined.
-MOST_WORDS = 1 << 18
+MOST_WORDS = 1 << 19
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -237,6 +239,13 @@ class ClassModel:
         return logits - top - np.log(np.exp(logits - top).sum(axis=1, keepdims=True))
 
 
+def _summed(parts: pd.DataFrame) -> pd.DataFrame:
+    """The gradients of the same rows of weights from all tasks, added up."""
+    sums = {c: [np.sum([np.frombuffer(p, np.float32) for p in parts[c]], axis=0, dtype=float).astype(np.float32).tobytes()]
+            for c in ("seen", "expected")}
+    return pd.DataFrame({"name": parts["name"].iloc[:1].tolist(), "row": parts["row"].iloc[:1].tolist()} | sums)
+
+
 def train_classes(counts: DataFrame, rounds: int = 12, prior: float = 2.0) -> ClassModel:
     """Maximise the likelihood of the class counts by gradient updates summed over all tasks.
 
@@ -260,22 +269,18 @@ def train_classes(counts: DataFrame, rounds: int = 12, prior: float = 2.0) -> Cl
                         np.add.at(total.pair, _rows_of_pairs(before), found)
             for name in ("last", "before", "pair"):
                 seen, expected = (getattr(total, name) for total in sums)
-                rows = np.flatnonzero(seen.any(axis=1))
-                yield pd.DataFrame({"name": name, "row": rows, "seen": [r.astype(np.float32).tobytes() for r in seen[rows]],
-                                    "expected": [r.astype(np.float32).tobytes() for r in expected[rows]]})
+                for row in range(0, len(seen), SUMMED):
+                    yield pd.DataFrame({"name": [name], "row": [row]} | {
+                        column: [total[row:row + SUMMED].astype(np.float32).tobytes()]
+                        for column, total in (("seen", seen), ("expected", expected))})
 
-        found = counts.mapInPandas(run, "name string, row long, seen binary, expected binary").toPandas()
+        kind = "name string, row long, seen binary, expected binary"
+        found = counts.mapInPandas(run, kind).groupBy("name", "row").applyInPandas(_summed, kind).toPandas()
         sent.destroy()
-        moved = {}
-        for name in ("last", "before", "pair"):
-            own = found[found["name"] == name]
-            weights = getattr(model, name).copy()
-            seen, expected = np.zeros_like(weights), np.zeros_like(weights)
-            for total, column in ((seen, "seen"), (expected, "expected")):
-                if len(own):
-                    np.add.at(total, own["row"].to_numpy(), np.frombuffer(b"".join(own[column]), np.float32)
-                              .reshape(len(own), -1))
-            moved[name] = weights + (seen - expected) / (np.maximum(seen, expected) + prior) / 3
+        moved = {name: getattr(model, name).copy() for name in ("last", "before", "pair")}
+        for name, row, *sums in found.itertuples(index=False):
+            seen, expected = (np.frombuffer(s, np.float32).reshape(-1, CLASSES) for s in sums)
+            moved[name][row:row + SUMMED] += (seen - expected) / (np.maximum(seen, expected) + prior) / 3
         model = ClassModel(**moved)
     return model
 

@@ -89,6 +89,12 @@ def test_class_probabilities_sum_to_one_and_training_helps(spark):
     assert np.exp(models[2].log_probability(5)).sum(axis=1) == pytest.approx(1)
 
 
+def test_most_pairs_of_classes_have_weights_of_their_own_and_many_words_are_known():
+    rows = np.concatenate([language_model._rows_of_pairs(b) for b in range(language_model.CLASSES)])
+    assert len(np.unique(rows)) > 0.4 * language_model.CLASSES ** 2
+    assert language_model.MOST_WORDS >= 500_000
+
+
 def test_likelihoods_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "r", 1), (1, "a b", "r", 1), (1, "a b", "r", 1), (2, "", "r", 1)], SCHEMA)
     docs = docs.select("id", "text")
