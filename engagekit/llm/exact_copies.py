@@ -41,7 +41,8 @@ def _neighbours_merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         firsts = np.concatenate([[0], np.flatnonzero(pc.or_(*differs).to_numpy(zero_copy_only=False)) + 1])
         copies = np.add.reduceat(batch["copies"].to_numpy(), firsts)
         merged = batch.take(pa.array(firsts))
-        merged = merged.set_column(merged.schema.get_field_index("copies"), "copies", pa.array(copies, pa.int64()))
+        at = batch.schema.get_field_index("copies")
+        merged = merged.set_column(at, batch.schema.field(at), pa.array(copies, pa.int64()))
         open_entry = merged.slice(len(merged) - 1)
         yield merged.slice(0, len(merged) - 1)
     if open_entry is not None:

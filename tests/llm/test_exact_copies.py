@@ -27,7 +27,11 @@ def test_groups_over_many_runs(spark, keep):
             for i in range(700)]
     rows += [(5, "own 5", None, None), (None, "hot", None, None), (None, "nobody's", None, None)]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(70)  # three levels of runs
-    found = exact_copies(docs, keep=keep).collect()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")  # entries go on from batch to batch
+    try:
+        found = exact_copies(docs, keep=keep).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(((r.doc_id, r.keep_id, r.group_size, r.digest.hex()) for r in found), key=str) == by_hand(rows, keep)
     kept = [r for r in found if r.kept]
     assert len(kept) == len({r.digest for r in found}) == len({r.digest for r in kept})
