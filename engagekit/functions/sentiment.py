@@ -4,8 +4,8 @@ The default scorer is a small valence lexicon in the spirit of Hutto and
 Gilbert's VADER (ICWSM 2014): sum the integer valences of the words, flip the
 valence of a word that directly follows a negator, and squash the sum ``s``
 into [-1, 1] with ``s / sqrt(s*s + 25)``. It runs entirely as built-in array
-expressions with the lexicon as a constant looked up by hash, so scoring adds
-no shuffle and no Python to the plan.
+expressions; a lexicon of ordinary length adds no shuffle to the plan, a very
+long one is joined (see :mod:`engagekit.functions.lookup`).
 
 A scorer is any callable ``scorer(df, text_col) -> df`` that adds a
 ``sentiment_score`` double in [-1, 1] for every row; see
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import col_
-from engagekit.functions.lookup import word_lookup
+from engagekit.functions.lookup import HELPER_COLUMNS, WordList
 
 # Tokens for scoring: maximal runs of Unicode letters and digits.
 SCORE_SPLIT_PATTERN = r"[^\p{L}\p{N}]+"
@@ -69,13 +69,19 @@ class LexiconScorer:
         self.lexicon = lexicon
 
     @cached_property
-    def entry(self) -> Callable[[Column], Column]:
-        return word_lookup(self.lexicon.select(
+    def entries(self) -> WordList:
+        return WordList(self.lexicon.select(
             F.lower("word").alias("word"),
             F.struct(F.col("valence").cast("int").alias("valence"),
                      F.coalesce(F.col("is_negator"), F.lit(False)).alias("is_negator")).alias("value")),
             "struct<valence:int,is_negator:boolean>")
 
     def __call__(self, df: DataFrame, text_col: str = "comment_text") -> DataFrame:
-        return (df.withColumn("_words", score_tokens(text_col))
-                .withColumn("sentiment_score", lexicon_score("_words", self.entry)).drop("_words"))
+        words, entry = self.entries.attached(df.withColumn("_words", score_tokens(text_col)), "_words")
+        return words.withColumn("sentiment_score", lexicon_score("_words", entry)).drop("_words", *HELPER_COLUMNS)
+
+    def covers(self, df: DataFrame, text_col: str = "comment_text", out: str = "covered") -> DataFrame:
+        """Add ``out``: whether the text has a word that counts for the score; a negator alone doesn't."""
+        words, entry = self.entries.attached(df.withColumn("_words", score_tokens(text_col)), "_words")
+        known = F.exists("_words", lambda w: F.coalesce(entry(w)["valence"], F.lit(0)) != 0)
+        return words.withColumn(out, F.coalesce(known, F.lit(False))).drop("_words", *HELPER_COLUMNS)

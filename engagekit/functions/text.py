@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import col_
-from engagekit.functions.lookup import word_lookup
+from engagekit.functions.lookup import HELPER_COLUMNS, WordList
 
 # Word characters: Unicode letters, digits and underscore.
 WORD_CLASS = r"\p{L}\p{N}_"
@@ -48,6 +48,6 @@ def clean_tokens(text: str | Column) -> Column:
 
 def with_word_tokens(df: DataFrame, text_col: str, stop_words: DataFrame, out: str = "tokens") -> DataFrame:
     """Add ``out``: the cleaned tokens of ``text_col`` without stop words (any language)."""
-    stopped = word_lookup(stop_words.select(F.lower("word").alias("word"), F.lit(True).alias("value")).distinct(),
-                          "boolean")
-    return df.withColumn(out, F.filter(clean_tokens(text_col), lambda w: stopped(w).isNull()))
+    stopped = WordList(stop_words.select(F.lower("word").alias("word"), F.lit(True).alias("value")), "boolean")
+    cleaned, stop = stopped.attached(df.withColumn(out, clean_tokens(text_col)), out)
+    return cleaned.withColumn(out, F.filter(out, lambda w: stop(w).isNull())).drop(*HELPER_COLUMNS)

@@ -8,10 +8,6 @@ very common words collapse before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,42 +44,15 @@ def top_words_per(freq: DataFrame, group: str, k: int) -> DataFrame:
     return ranked.select(group, F.col("rank").cast("int").alias("rank"), "word", "count")
 
 
-def _frequent_in_partition(eps: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        total = 0
-        for pdf in batches:
-            arrays = [a for a in pdf["tokens"] if a is not None and len(a)]
-            if not arrays:
-                continue
-            flat = pd.Series(np.concatenate(arrays))
-            total += len(flat)
-            for word, n in flat.value_counts().items():
-                counts[word] = counts.get(word, 0) + int(n)
-        floor = eps * total
-        kept = [(w, n) for w, n in counts.items() if n >= floor]
-        rows = pd.DataFrame(kept, columns=["word", "partial"]) if kept else pd.DataFrame(
-            {"word": pd.Series([], dtype=object), "partial": pd.Series([], dtype="int64")})
-        # One extra row carries the partition's token total.
-        rows = pd.concat([rows, pd.DataFrame({"word": [None], "partial": [total]})], ignore_index=True)
-        yield rows.astype({"partial": "int64"})
-    return run
-
-
-def approx_top_words(tokens: DataFrame, k: int = 100, support: float = 0.001, eps: float = 0.0005) -> DataFrame:
+def approx_top_words(tokens: DataFrame, support: float = 0.0015, tracked: int = 10_000) -> DataFrame:
     """Approximate frequent words with bounded error.
 
-    Each task counts its own tokens and forwards only words making up at
-    least ``eps`` of them, plus its token total. Summing the forwarded counts
-    underestimates a word by less than ``eps * N`` overall (N = all tokens),
-    so with ``eps < support``: every listed word (estimate >= ``support * N``)
-    truly reaches that support, and words at ``2 * support`` or more are kept.
-    The shuffle carries at most ``1 / eps`` rows per task, whatever the corpus."""
-    partials = tokens.select("tokens").mapInPandas(_frequent_in_partition(eps), "word string, partial long")
-    totals = partials.groupBy("word").agg(F.sum("partial").alias("est_count"))
-    n = totals.where(F.col("word").isNull()).select(F.col("est_count").alias("_n"))
-    words = totals.where(F.col("word").isNotNull())
-    # ``n`` is a single row: the corpus size.
-    kept = words.crossJoin(F.broadcast(n)).where(F.col("est_count") >= F.lit(support) * F.col("_n"))
-    return kept.orderBy(F.col("est_count").desc(), F.col("word")).limit(k).select(
-        "word", F.col("est_count").cast("bigint").alias("est_count"))
+    One frequent-items sketch of ``tracked`` words is kept per task and merged, so memory doesn't grow
+    with the vocabulary. An estimate is never below a word's count and at most 3.5 / (4 / 3 * ``tracked``)
+    of all N tokens above it. By default that is under 0.0003 N: every word with 0.0015 N occurrences is
+    listed, and none with fewer than 0.0012 N."""
+    most = int(1 / (support - 3.5 / (4 / 3 * tracked)))  # more words can't be that frequent
+    counted = tokens.select(F.explode("tokens").alias("word")).agg(
+        F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (counted.select("n", F.explode("top").alias("found")).where(F.col("found.count") >= F.lit(support) * F.col("n"))
+            .select(F.col("found.item").alias("word"), F.col("found.count").alias("est_count")))

@@ -44,8 +44,8 @@ def top_words_by_label(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return words.top_words_per(words.word_frequencies(tokens, ["label"]), "label", k)
 
 
-def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate most frequent words over every comment delivery in bronze."""
     t = Tables(spark, tables_dir)
     texts = scoring.comment_versions(t.bronze).select("comment_text")
-    return words.approx_top_words(with_word_tokens(texts, "comment_text", t.stop_words), k)
+    return words.approx_top_words(with_word_tokens(texts, "comment_text", t.stop_words))

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import shutil
 
-from pyspark.sql import functions as F
-
-from engagekit.functions.sentiment import LexiconScorer
 from engagekit.plans import gold, ingest, scoring
 
 
@@ -27,12 +24,3 @@ def test_scoring_continues_from_the_cache_of_an_earlier_run(spark, small, scratc
     first = scoring.upsert_missing_scores(spark, small, output_dir=scratch).collect()
     again = scoring.upsert_missing_scores(spark, small, "2025-08-01 00:00:00", output_dir=scratch).collect()
     assert sorted(first) == sorted(again)
-
-
-def test_scores_do_not_depend_on_the_length_of_the_lexicon(spark):
-    lexicon = spark.createDataFrame([("good", 2, False), ("not", 0, True)],
-                                    "word string, valence int, is_negator boolean")
-    padding = spark.range(5000).select(F.concat(F.lit("filler"), "id").alias("word"), F.lit(1).alias("valence"),
-                                       F.lit(False).alias("is_negator"))
-    texts = spark.createDataFrame([("good",), ("not good",), ("nothing",), (None,)], "comment_text string")
-    assert LexiconScorer(lexicon)(texts).collect() == LexiconScorer(lexicon.union(padding))(texts).collect()

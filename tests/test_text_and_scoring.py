@@ -75,3 +75,22 @@ def test_epoch_is_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert str(got) == "2023-12-31 23:59:59"
+
+
+def test_results_do_not_depend_on_the_length_of_a_word_list(spark):
+    lexicon = spark.createDataFrame(LEXICON, "word string, valence int, is_negator boolean")
+    filler = spark.range(1_000_000).select(F.concat(F.lit("filler"), "id").alias("word"), F.lit(1).alias("valence"),
+                                           F.lit(False).alias("is_negator"))
+    texts = spark.createDataFrame([("good",), ("not good",), ("not good",), ("the worst, not bad",), ("nothing",), ("",), (None,)],
+                                  "comment_text string")
+
+    def rows(df):
+        return sorted(df.collect(), key=str)
+
+    scorer, long_scorer = LexiconScorer(lexicon), LexiconScorer(lexicon.union(filler))
+    assert rows(scorer(texts)) == rows(long_scorer(texts))
+    assert rows(scorer.covers(texts)) == rows(long_scorer.covers(texts))
+    assert [r.covered for r in scorer.covers(texts.where("comment_text in ('good', 'nothing')")).collect()] == [True, False]
+    stops = spark.createDataFrame(STOP, "word string, lang string")
+    many = stops.union(filler.select("word", F.lit("en")))
+    assert rows(with_word_tokens(texts, "comment_text", stops)) == rows(with_word_tokens(texts, "comment_text", many))

@@ -85,13 +85,7 @@ def test_approx_top_words_within_bound(spark, medium):
         exact.update(r.tokens)
     n = sum(exact.values())
     got = {r.word: r.est_count for r in words.approx_top_words(tokens).collect()}
-    assert len(got) <= 100
-    # Only 100 rows are kept, so a frequent word may be left out only when its
-    # count is within the error bound of the smallest listed estimate.
-    smallest = min(got.values())
-    for w, c in exact.items():
-        if c >= 0.002 * n and c > smallest + 0.001 * n:
-            assert w in got
+    assert {w for w, c in exact.items() if c >= 0.002 * n} <= set(got)
     for w, est in got.items():
         assert abs(est - exact[w]) <= 0.001 * n
         assert exact[w] >= 0.001 * n
