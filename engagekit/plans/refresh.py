@@ -22,7 +22,8 @@ from engagekit.sources.tables import SCORE_SCHEMA, table_path
 GOLD_TABLES = ("fct_social_posts", "fct_social_comments", "comment_sentiment_summary", "dim_users", "dim_date")
 
 
-def _write_counted(df: DataFrame, path: str) -> int:
+def write_counted(df: DataFrame, path: str) -> int:
+    """Replace the table at ``path``; returns the rows written."""
     obs = Observation("rows_written")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(obs.get.get("rows", 0))
@@ -35,16 +36,16 @@ def build_gold(spark: SparkSession, bronze: DataFrame, scores: DataFrame, root:
     tt_posts, tt_comments = staging.stg_tiktok_posts(bronze), staging.stg_tiktok_comments(bronze)
     ig_posts, ig_comments = staging.stg_instagram_posts(bronze), staging.stg_instagram_comments(bronze)
     counts = {}
-    counts["fct_social_posts"] = _write_counted(marts.fct_social_posts(tt_posts, ig_posts),
+    counts["fct_social_posts"] = write_counted(marts.fct_social_posts(tt_posts, ig_posts),
                                                 f"{gold}/fct_social_posts")
-    counts["fct_social_comments"] = _write_counted(marts.fct_social_comments(tt_comments, ig_comments, scores),
+    counts["fct_social_comments"] = write_counted(marts.fct_social_comments(tt_comments, ig_comments, scores),
                                                    f"{gold}/fct_social_comments")
     written_comments = spark.read.parquet(f"{gold}/fct_social_comments")
-    counts["comment_sentiment_summary"] = _write_counted(marts.comment_sentiment_summary(written_comments),
+    counts["comment_sentiment_summary"] = write_counted(marts.comment_sentiment_summary(written_comments),
                                                          f"{gold}/comment_sentiment_summary")
-    counts["dim_users"] = _write_counted(marts.dim_users(tt_posts, tt_comments, ig_posts, ig_comments),
+    counts["dim_users"] = write_counted(marts.dim_users(tt_posts, tt_comments, ig_posts, ig_comments),
                                          f"{gold}/dim_users")
-    counts["dim_date"] = _write_counted(marts.dim_date(spark), f"{gold}/dim_date")
+    counts["dim_date"] = write_counted(marts.dim_date(spark), f"{gold}/dim_date")
     return counts
 
 
