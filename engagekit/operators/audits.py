@@ -7,9 +7,12 @@ sorting whole groups.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from engagekit.functions.columns import sentiment_label, sentiment_strength
 from engagekit.operators.dedupe import keep_first
 from engagekit.operators.scoring import comment_versions
 
@@ -213,3 +216,42 @@ def approx_rate_quantiles(rates: DataFrame, accuracy: int = 10_000) -> DataFrame
         F.percentile_approx("engagement_rate", [0.5, 0.9, 0.99], accuracy).alias("q"))
     return agg.select("platform", "posts", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                       F.col("q")[2].alias("p99"))
+
+
+GOLD_KEYS = {
+    "fct_social_posts": ["post_key"], "fct_social_comments": ["comment_key"],
+    "comment_sentiment_summary": ["post_key", "platform", "comment_date"], "dim_users": ["user_key"], "dim_date": ["date_day"],
+}
+
+
+def gold_quality_checks(gold: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, check_name, failing, passed) for the gold tables; every check has a row.
+
+    Comments are counted per key before they meet another table, so a viral post is one row there."""
+    posts, comments, users = gold["fct_social_posts"], gold["fct_social_comments"], gold["dim_users"]
+
+    def unknown(rows: DataFrame, key: str, known: DataFrame, known_key: str) -> DataFrame:
+        """Rows whose ``key`` is NULL or not in ``known``."""
+        counted = rows.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+        return counted.join(known.select(F.col(known_key).alias("key")), "key", "left_anti").agg(F.sum("n").alias("failing"))
+
+    score = F.col("sentiment_score")
+    fits = (F.col("sentiment_label").eqNullSafe(sentiment_label(score))
+            & F.col("sentiment_strength").eqNullSafe(sentiment_strength(score)))
+    stored = gold["comment_sentiment_summary"].groupBy("post_key").agg(F.sum("total_comments").alias("total"))
+    counted = comments.groupBy("post_key").agg(F.count(F.lit(1)).alias("n"))
+    checks = {(name, "key_unique"): gold[name].groupBy(*keys).count().where("count > 1").agg(F.count(F.lit(1)).alias("failing"))
+              for name, keys in GOLD_KEYS.items()}
+    checks |= {
+        ("fct_social_posts", "date_known"): unknown(posts, "created_date_key", gold["dim_date"], "date_day"),
+        ("fct_social_posts", "author_known"): unknown(posts, "author_user_key", users, "user_key"),
+        ("fct_social_comments", "post_known"): unknown(comments, "post_key", posts, "post_key"),
+        ("fct_social_comments", "commenter_known"): unknown(comments, "commenter_user_key", users, "user_key"),
+        ("fct_social_comments", "label_fits_score"): comments.agg(F.count_if(score.isNotNull() & ~fits).alias("failing")),
+        ("comment_sentiment_summary", "totals_agree"): stored.join(counted, "post_key", "full").agg(
+            F.count_if(~F.col("total").eqNullSafe(F.col("n"))).alias("failing")),
+    }
+    failing = F.coalesce(F.col("failing"), F.lit(0))
+    return reduce(DataFrame.unionByName, [
+        found.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), failing.alias("failing"),
+                     (failing == 0).alias("passed")) for (table, check), found in checks.items()])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from engagekit.functions.columns import (epoch_to_ntz, json_long, json_string, ntz, parse_payload,
                                          sentiment_label, sentiment_strength, surrogate_key)
-from engagekit.functions.sentiment import Scorer
+from engagekit.functions.sentiment import LexiconScorer, Scorer
 from engagekit.operators.dedupe import join_checked_small, keep_first
 
 EPOCH_START = "1970-01-01 00:00:00"
@@ -78,6 +78,19 @@ def comment_sentiment(bronze: DataFrame, scorer: Scorer, now: str, keys: DataFra
     return score_rows(latest.where(~is_blank("comment_text")), scorer, now)
 
 
+def lexicon_coverage(bronze: DataFrame, scorer: LexiconScorer) -> DataFrame:
+    """Per platform and language, how many of the scored comments have a word that counts for their score.
+
+    Instagram doesn't state a language; it is 'unknown' there and wherever it is missing."""
+    latest = latest_versions(comment_versions(bronze)).where(~is_blank("comment_text"))
+    stated = F.when(F.col("platform") == "tiktok", json_string(parse_payload("raw_payload"), "comment_language"))
+    rows = latest.select("platform", "comment_text", stated.alias("language")).withColumn(
+        "language", F.when(is_blank("language"), "unknown").otherwise(F.col("language")))
+    return scorer.covers(rows).groupBy("platform", "language").agg(
+        F.count(F.lit(1)).alias("comments"), F.count_if("covered").alias("covered_comments"),
+        F.avg(F.col("covered").cast("int")).alias("coverage"))
+
+
 def high_water_marks(cache: DataFrame) -> DataFrame:
     """Latest scored load time per platform."""
     return cache.groupBy("platform").agg(F.max("ingested_at").alias("mark_at"))

@@ -6,8 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from engagekit.functions.columns import surrogate_key
-from engagekit.operators import audits, marts, reports, threads
+from engagekit.operators import audits, counters, ingest, marts, reports, threads
 from engagekit.plans.context import Tables
+from engagekit.plans.refresh import GOLD_TABLES, build_gold
+from engagekit.sources.gold import gold_table
+from engagekit.sources.store import new_run_dir
 
 
 def bronze_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,3 +80,18 @@ def approx_distinct_commenters(spark: SparkSession, tables_dir: str) -> DataFram
 def approx_engagement_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile engagement rate per platform."""
     return audits.approx_rate_quantiles(reports.post_engagement_rates(Tables(spark, tables_dir).feed))
+
+
+def post_counter_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post's views, likes and comments each time it was seen, with what they gained."""
+    t = Tables(spark, tables_dir)
+    return counters.counter_history(counters.post_sightings(t.bronze, ingest.landing_items(t.landing)))
+
+
+def gold_quality_checks(spark: SparkSession, tables_dir: str, gold_root: str | None = None, env: str = "prod") -> DataFrame:
+    """Keys, links, labels and totals of the stored gold tables; gold is built first when no ``gold_root`` is given."""
+    if gold_root is None:
+        t = Tables(spark, tables_dir)
+        gold_root = new_run_dir(spark, "gold_quality_checks")
+        build_gold(spark, t.bronze, t.cache, gold_root, env)
+    return audits.gold_quality_checks({name: gold_table(spark, gold_root, name, env) for name in GOLD_TABLES})

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from engagekit.functions.sentiment import LexiconScorer
 from engagekit.operators import marts, reports, staging
 from engagekit.sources.store import path_exists
-from engagekit.sources.tables import read_table, table_path
+from engagekit.sources.tables import SCORE_SCHEMA, read_table, table_path
 
 DEFAULT_NOW = "2025-07-12 00:00:00"
 
@@ -88,6 +88,12 @@ class Tables:
     def comments(self) -> DataFrame:
         return marts.fct_social_comments(self.tt_comments, self.ig_comments, self.cache)
 
+    @cached_property
+    def unscored_comments(self) -> DataFrame:
+        """The comment fact without its sentiment, for reports that need no score cache."""
+        no_scores = self.spark.createDataFrame([], SCORE_SCHEMA)
+        return marts.fct_social_comments(self.tt_comments, self.ig_comments, no_scores)
+
     @cached_property
     def summary(self) -> DataFrame:
         return marts.comment_sentiment_summary(self.comments)

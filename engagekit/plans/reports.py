@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from engagekit.operators import audience
 from engagekit.operators import reports as r
 from engagekit.plans.context import Tables
 
@@ -183,3 +184,15 @@ def platform_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts published, comments written and distinct commenters per platform and day."""
     t = Tables(spark, tables_dir)
     return r.platform_daily_activity(t.posts, t.comments)
+
+
+def audience_overlap(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per account, the k others whose commenters overlap most with its own."""
+    t = Tables(spark, tables_dir)
+    return audience.audience_overlap(t.unscored_comments, t.posts, k)
+
+
+def commenter_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, how many of the commenters won in a month come back in later months."""
+    t = Tables(spark, tables_dir)
+    return audience.commenter_retention(t.unscored_comments, t.posts)

@@ -96,3 +96,9 @@ def cache_as_of(spark: SparkSession, runs_path: str, run: str) -> DataFrame:
     """The score cache as the replayed run at load time ``run`` left it."""
     by_run = spark.read.schema(f"{SCORE_SCHEMA}, run timestamp_ntz").parquet(runs_path)
     return scoring.cache_from_runs(by_run.where(F.col("run") <= F.lit(run).cast("timestamp_ntz")).drop("run"))
+
+
+def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of comments the lexicon has a word for, per platform and language."""
+    t = Tables(spark, tables_dir)
+    return scoring.lexicon_coverage(t.bronze, t.scorer)
