@@ -5,11 +5,14 @@ on a large share of one site's pages. Each line is therefore counted per site,
 and the count is divided by the number of the site's pages.
 
 Defined results: copies of a page count once, lightly edited ones too, so a page
-delivered in many versions keeps its lines; versions share at least about 0.6 of
-all their clauses, so pages that differ in less than about a quarter of theirs count
-as versions even where the rest is a template; lines are compared without white space at their ends; blank
-lines are neither counted nor dropped; a NULL site is a site of its own; a NULL
-or empty text stays as it is; repeated rows are all kept and cleaned alike.
+delivered in many versions keeps its lines; versions share at least about 0.6 of all
+their clauses, and none has lines of its own, which other versions don't even hold in
+other words, for more than a twelfth of its text: pages that differ in such lines are
+separate pages, however much of them is a template; lines are compared without white
+space at their ends; blank lines are neither counted nor dropped; a NULL site is a
+site of its own; a NULL or empty text stays as it is; very long texts are read whole;
+repeated rows are all kept and cleaned alike; an empty table gives an empty result;
+columns that aren't named are passed on, whatever their names.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from engagekit.llm.tables import free_name, read, sized_for_join
 
 #: Clauses in a page's sketch, those that find its partners, and those that two versions of a page share at least.
 SKETCH, FINDING, SHARED = 32, 16, 20
+#: Words in a row that tell an edited line from a new one.
+RUN = 5
 
 
 def _line_key(line: Column) -> Column:
@@ -53,6 +58,29 @@ def page_versions(pages: DataFrame) -> DataFrame:
                       .select(F.col("page").alias("a"), F.col("first").alias("b")))
 
 
+def pages_with_own_lines(pages: DataFrame, min_pages: int) -> DataFrame:
+    """Pages (page) among those of a component (component, page, text) that hold lines of their own.
+
+    A line is a page's own if half of its runs of ``RUN`` words stand in no other line of the component. An
+    edited line keeps most of its runs, a new one hardly any. Components under ``min_pages`` pages are left out.
+    """
+    large = pages.groupBy("component").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
+    pages = pages.join(sized_for_join(large.select("component")), "component", "left_semi")
+    lines = pages.select("component", "page", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), lambda x: F.trim(x)))).alias(
+        "line")).filter("line != ''").withColumn("key", F.xxhash64("line"))
+    places = lines.groupBy("component", "key").agg(F.min("page").alias("page"), (F.min("page") != F.max("page")).alias("shared"))
+    words = lines.join(places, ["component", "key", "page"]).withColumn("words", F.split("line", "\\s+"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - RUN + 1, F.lit(1)))
+    runs = words.select("component", "key", "page", "shared", F.size("words").alias("length"), F.size(starts).alias("runs"),
+                        F.explode(F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, RUN)))).alias("run"))
+    new = runs.groupBy("component", "run").agg(
+        F.min("key").alias("key"), F.max("key").alias("other"), F.bool_or("shared").alias("shared"),
+        *[F.min(c).alias(c) for c in ("page", "length", "runs")]).filter("key = other AND NOT shared")
+    own = new.groupBy("page", "key").agg(F.count("*").alias("new"), F.max("runs").alias("runs"), F.max("length").alias("length")).filter(
+        "2 * new >= runs").groupBy("page").agg(F.sum("length").alias("own"))
+    return pages.join(own, "page").filter(12 * F.col("own") > F.size(F.split("text", "\\s+"))).select("page")
+
+
 def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
                       max_ratio: float = 0.02, min_pages: int = 5) -> DataFrame:
     """Lines on more than ``max_ratio`` of their site's pages and on ``min_pages`` pages at least.
@@ -61,7 +89,10 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
     (mean lines per page / max_ratio) of them, however many pages it has.
     """
     pages = docs.select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), F.col(text).alias("text"))
-    versions = sized_for_join(page_versions(pages.select("page", "text")))
+    alike = page_versions(pages.select("page", "text")).checkpoint()
+    in_groups = pages.select("page", "text").join(sized_for_join(alike), F.col("page") == F.col("node")).dropDuplicates(["page"])
+    own = pages_with_own_lines(in_groups.select("component", "page", "text"), min_pages)
+    versions = sized_for_join(alike.join(own, F.col("node") == F.col("page"), "left_anti"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
     pages = (pages.select("site", "page", F.array_distinct(F.transform(lines, _line_key)).alias("lines"))
              .join(versions, F.col("page") == F.col("node"), "left")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pytest
+
 from engagekit.llm.line_dedup import drop_boilerplate
 
 SCHEMA = "doc_id long, text string, source string, keys string, _keys int"
@@ -47,5 +49,15 @@ def test_edited_copies_keep_their_text_and_lose_the_menu(spark):
     assert found == {i: text.removeprefix("menu of the site\n") for i, text, *_ in rows}
 
 
+@pytest.mark.parametrize("template,own", [(4, 12), (12, 6), (20, 4), (30, 4)])
+def test_template_goes_however_much_of_the_page_it_is(spark, template, own):
+    menu = [f"entry {n} of the menu, which every page of this site shows" for n in range(template)]
+    rows = [(i, "\n".join(menu + [f"story {i} tells in part {n} what happened to {i * 7919 % 1000} people" for n in range(own)]), "a", "k", i)
+            for i in range(200)]
+    found = drop_boilerplate(spark.createDataFrame(rows, SCHEMA), dropped="n").collect()
+    assert {r.n for r in found} == {template}
+    assert all(r.text.count("\n") == own - 1 and f"story {r.doc_id} " in r.text for r in found)
+
+
 def test_empty_table(spark):
     assert drop_boilerplate(spark.createDataFrame([], SCHEMA), dropped="n").collect() == []
