@@ -17,7 +17,7 @@ columns that aren't named are passed on, whatever their names.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from engagekit.llm.components import components
@@ -61,7 +61,7 @@ def page_versions(pages: DataFrame) -> DataFrame:
 def pages_with_own_lines(pages: DataFrame, min_pages: int) -> DataFrame:
     """Pages (page) among those of a component (component, page, text) that hold lines of their own.
 
-    A line is a page's own if half of its runs of ``RUN`` words stand in no other line of the component. An
+    A line is a page's own if half of its runs of ``RUN`` words stand on no other page of the component. An
     edited line keeps most of its runs, a new one hardly any. Components under ``min_pages`` pages are left out.
     """
     large = pages.groupBy("component").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
@@ -73,9 +73,9 @@ def pages_with_own_lines(pages: DataFrame, min_pages: int) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - RUN + 1, F.lit(1)))
     runs = words.select("component", "key", "page", "shared", F.size("words").alias("length"), F.size(starts).alias("runs"),
                         F.explode(F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, RUN)))).alias("run"))
-    new = runs.groupBy("component", "run").agg(
-        F.min("key").alias("key"), F.max("key").alias("other"), F.bool_or("shared").alias("shared"),
-        *[F.min(c).alias(c) for c in ("page", "length", "runs")]).filter("key = other AND NOT shared")
+    others = Window.partitionBy("component", "run")
+    new = runs.withColumn("on_one_page", F.min("page").over(others) == F.max("page").over(others)).filter(
+        "on_one_page AND NOT shared")
     own = new.groupBy("page", "key").agg(F.count("*").alias("new"), F.max("runs").alias("runs"), F.max("length").alias("length")).filter(
         "2 * new >= runs").groupBy("page").agg(F.sum("length").alias("own"))
     return pages.join(own, "page").filter(12 * F.col("own") > F.size(F.split("text", "\\s+"))).select("page")
