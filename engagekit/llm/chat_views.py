@@ -8,8 +8,8 @@ Defined results: messages follow their turn number, equal turns by speaker and
 text, NULL turns last; a message delivered twice counts once; a NULL text is
 empty; a NULL speaker is ``unknown``; system messages open no view of their own
 and stay system messages; a conversation without a participant has no view.
-Dialogues of more than ``part_turns`` turn numbers come in consecutive parts, so
-that no task has to hold an endless conversation.
+a dialogue is one row however long it is; an empty table has no views; columns
+that aren't named are never read, so their names can't clash.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from engagekit.llm.tables import read
 
 
 def perspectives(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role",
-                 text: str = "text", system: str = "system", part_turns: int = 1024) -> DataFrame:
-    """One row per conversation, participant and part.
+                 text: str = "text", system: str = "system") -> DataFrame:
+    """One row per conversation and participant.
 
     ``rendered`` is the dialogue; ``spans`` cuts it into runs of ``length`` characters, in
     order, whose ``train`` says whether the loss counts them.
@@ -40,13 +40,13 @@ def perspectives(messages: DataFrame, conversation: str = "conv_id", turn: str =
     # The end mark belongs to the reply: a model has to learn where to stop.
     body, gap = F.concat("text", F.lit("<|im_end|>")), F.lit("\n")
     views = rows.join(speakers, F.col("conversation").eqNullSafe(F.col("of"))).select(
-        "conversation", "perspective", F.floor(F.col("turn") / part_turns).alias("part"),
+        "conversation", "perspective",
         F.struct(F.col("turn").isNull().alias("untimed"), "turn", "speaker", "text",
                  opening.alias("opening"), body.alias("body"), own.alias("train")).alias("message"))
-    ordered = views.groupBy("conversation", "perspective", "part").agg(
+    ordered = views.groupBy("conversation", "perspective").agg(
         F.array_sort(F.collect_list("message")).alias("messages"))
     return ordered.select(
-        "conversation", "perspective", "part",
+        "conversation", "perspective",
         F.array_join(F.transform("messages", lambda m: F.concat(m["opening"], m["body"], gap)), "").alias("rendered"),
         F.flatten(F.transform("messages", lambda m: F.array(
             F.struct(F.length(m["opening"]).alias("length"), F.lit(False).alias("train")),

@@ -22,10 +22,9 @@ def test_every_participant_gets_a_view(spark):
     rows = [(1, 2, "ann", "two", ""), (1, 0, "system", "be kind", ""), (1, 1, "bob", "one é", ""),
             (1, 1, "bob", "one é", ""), (1, 3, None, None, None), (1, None, "bob", "late", None),
             (2, 0, "system", "alone", None), (None, 0, "eve", "hi", None)]
-    found = {(r.conversation, r.perspective): r for r in perspectives(spark.createDataFrame(rows, SCHEMA)).collect()
-             if r.part is not None}
+    found = {(r.conversation, r.perspective): r for r in perspectives(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert set(found) == {(1, "ann"), (1, "bob"), (1, "unknown"), (None, "eve")}
-    messages = [("system", "be kind"), ("bob", "one é"), ("ann", "two"), ("unknown", "")]
+    messages = [("system", "be kind"), ("bob", "one é"), ("ann", "two"), ("unknown", ""), ("bob", "late")]
     for me in ("ann", "bob", "unknown"):
         row, (text, trained) = found[1, me], rendered(messages, me)
         assert row.rendered == text
@@ -37,11 +36,11 @@ def test_every_participant_gets_a_view(spark):
         assert spans == trained and at == len(text)
 
 
-def test_long_dialogues_come_in_parts(spark):
-    rows = [(1, t, "ab"[t % 2], str(t), None) for t in range(10)]
-    found = perspectives(spark.createDataFrame(rows, SCHEMA), part_turns=4).orderBy("perspective", "part").collect()
-    assert [(r.perspective, r.part, r.n_messages) for r in found] == [
-        (p, i, n) for p in "ab" for i, n in enumerate((4, 4, 2))]
+def test_long_dialogues_stay_whole(spark):
+    rows = [(1, -1, "system", "rules", None)] + [(1, t, "ab"[t % 2], f"{t} " + "long " * (t % 90), None) for t in range(5000)]
+    found = perspectives(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.perspective, r.n_messages) for r in found} == {("a", 5001), ("b", 5001)} and len(found) == 2
+    assert {r.perspective: r.rendered for r in found} == {me: rendered([r[2:4] for r in rows], me)[0] for me in "ab"}
 
 
 def test_empty_table(spark):
