@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -32,6 +33,8 @@ from engagekit.llm.words import free_unused_memory, span_hashes, text_bytes, tex
 # How byte-level vocabularies split text into words before merging bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 
 class BytePairCoder:
     """A byte-level BPE tokenizer file with the table of byte pairs its tokens hold."""
@@ -51,6 +54,7 @@ class BytePairCoder:
         ordered += [text.encode() for text in special]
         self.ids = np.array([special.get(t.decode("utf-8", "replace"), vocabulary.get(t)) for t in ordered], np.uint32)
         self.special = {text: len(ordered) - len(special) + i for i, text in enumerate(special)}
+        self.special_texts = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})")
         self.encoding = tiktoken.Encoding(
             os.path.basename(path), pat_str=WORDS, special_tokens=self.special,
             mergeable_ranks={t: i for i, t in enumerate(ordered[:len(ordered) - len(special)])})
@@ -70,15 +74,28 @@ class BytePairCoder:
     def _ranks(self, fragment: str) -> bytes:
         found = self.seen.get(fragment)
         if found is None:
-            if any(text in fragment for text in self.special):
-                found = self.encoding.encode(fragment, allowed_special="all")
-            else:
-                found = self.encoding.encode_ordinary(fragment)
-            found = array("I", found).tobytes()
+            found = array("I", self._merged(fragment)).tobytes()
             if len(fragment) < 50:
                 self.seen[fragment] = found
         return found
 
+    def _merged(self, fragment: str) -> list[int]:
+        found = []
+        for part in self.special_texts.split(fragment):
+            found += [self.special[part]] if part in self.special else self._words(part)
+        return found
+
+    def _words(self, text: str) -> list[int]:
+        # A word pattern that looks back over very much white space runs out of stack, so such runs are cut out
+        # here as the pattern would: up to the last character, unless the text ends with them.
+        found, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            found += self.encoding.encode_ordinary(text[at:run.start()])
+            found += self.encoding._encode_single_piece(text[run.start():end])
+            at = end
+        return found + self.encoding.encode_ordinary(text[at:])
+
     def fragments(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where fragments start: at each text and at each forced boundary before white space."""
         space = (data == 32) | (data - np.uint8(9) < 5)

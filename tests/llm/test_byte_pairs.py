@@ -29,6 +29,16 @@ def test_ids_and_texts_equal_the_library(spark):
         assert coder.decode(ids[a:b]) == library.decode(expected, skip_special_tokens=False) == (text or "")
 
 
+def test_very_long_white_space():
+    library, coder = Tokenizer.from_file(tokenizer_file()), BytePairCoder(tokenizer_file())
+    rows = [before + space * (n // len(space)) + after for n in (999, 1001, 5000) for space in (" ", "\n", " \t", "\xa0", "　", "\x85 ")
+            for before in ("", "a", "é.", "\x1c") for after in ("", "b", "\nb", ".", "\x1c", "<|endoftext|>")]
+    rows += [" " * 2_000_000, "two" + " " * 2_000_000 + "words", "=" * 100_000]
+    ids, first = coder.encode(pa.array(rows))
+    for text, a, b in zip(rows, first[:-1], first[1:], strict=True):
+        assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids, (text[:3], len(text), text[-3:])
+
+
 def test_tables(spark):
     rows = [(1, "two words", 5), (1, "two words", 5), (2, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int")
