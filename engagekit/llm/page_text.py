@@ -3,7 +3,8 @@
 Every block element's subtree is hashed, and Spark counts on how many different
 pages of a host each hash occurs. Subtrees that recur across a host are its
 template and are deleted, as are elements whose tag, class or id says that they
-are no article text: menus, adverts, notices, forms, reader comments.
+are no article text: menus, adverts, notices, forms, reader comments. A name alone
+never takes an ``article`` or ``main`` element away, nor one from around it.
 
 Paragraphs, headings, quotes and lists inside an ``article`` or ``main`` element
 are never taken for template, since a site may publish the same passage often.
@@ -34,6 +35,8 @@ DROPPED = set("head title nav footer aside form button select textarea dialog me
 MARKED = set("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
              "cookies disqus footer header menu modal nav navbar navigation newsletter notice notices pagination popup "
              "promo promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Those of them that mark what readers wrote, which may be articles of its own.
+READERS = set("comment comments disqus".split())
 #: Elements that run along inside a block of text.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
              "strike strong sub sup time tt u var wbr br img".split())
@@ -47,13 +50,20 @@ HOLDERS = set("ul ol dl table body".split())
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>", re.S | re.I)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def _marked(attributes: str) -> bool:
-    return any(word in MARKED for names in _NAMES.findall(attributes)
-               for word in re.split(r"[\s_-]+", "".join(names).lower()))
+#: How surely an element is no article text: kept, dropped unless it holds an article, dropped.
+KEPT, NAMED, DROPPED_WHOLE = 0, 1, 2
+
+
+def _by_name(tag: str, attributes: str, in_article: bool) -> int:
+    """What an element's class, id and role say about it."""
+    words = {word for names in _NAMES.findall(attributes) for word in re.split(r"[\s_-]+", "".join(names).lower())}
+    if in_article or re.fullmatch("h[1-6]", tag):
+        words.discard("header")  # an article's own heading
+    return DROPPED_WHOLE if words & READERS else NAMED if words & MARKED else KEPT
 
 
 class Page:
@@ -63,21 +73,24 @@ class Page:
         self.blocks: list[tuple[str, bool]] = []  # text, and whether it lies in the article
         self.subtrees: list[tuple[int, int, int, bool]] = []  # hash, first and last block, whether it may be template
         self.words: list[str] = []
-        # Open elements: tag, content is dropped, lies in the article, first block, what its hash is made of.
-        self.open: list[tuple[str, bool, bool, int, list[str]]] = [("", False, False, 0, [])]
+        # Open elements: tag, whether content is dropped, lies in the article, first block, what its hash is made of.
+        self.open: list[tuple[str, int, bool, int, list[str]]] = [("", KEPT, False, 0, [])]
+        self.muted: list[str] = []  # an open inline element that is dropped, and those of its kind inside it
         at = 0
         for tag in _TAG.finditer(markup):
-            if tag.start() > at:
+            if tag.start() > at and not self.muted:
                 self.words.append(markup[at:tag.start()])
             at = tag.end()
             if tag[3]:
                 self._close(tag[3].lower()) if tag[2] else self._start(tag[3].lower(), tag[4])
-        self.words.append(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", markup[at:]))
+        if not self.muted:
+            self.words.append(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", markup[at:]))
         while self.open:
             self._end()
 
     def _flush(self) -> None:
         """End the current block of text."""
+        self.muted.clear()
         if self.words:
             text = " ".join(html.unescape("".join(self.words)).split())
             self.words.clear()
@@ -98,6 +111,8 @@ class Page:
 
     def _close(self, tag: str) -> None:
         if tag in INLINE:
+            if tag in self.muted:
+                self.muted.pop()
             return
         if any(o[0] == tag for o in self.open):
             while self.open[-1][0] != tag:
@@ -108,6 +123,9 @@ class Page:
         if tag in INLINE:
             if tag == "br":
                 self.words.append(" ")
+            elif tag not in VOID and (tag in self.muted if self.muted else "=" in attributes and _by_name(
+                    tag, attributes, self.open[-1][2])):
+                self.muted.append(tag)
             return
         self._flush()
         if self.open[-1][0] == "p":
@@ -121,10 +139,17 @@ class Page:
         if tag in VOID:
             return
         _, dropped, article, _, _ = self.open[-1]
+        is_article = tag in ("article", "main")
+        if is_article and not article:
+            dropped = KEPT if dropped == NAMED else dropped
+        elif tag not in ("html", "body") and "=" in attributes:
+            dropped = max(dropped, _by_name(tag, attributes, article))
         # A heading group inside the article belongs to it, a page header doesn't.
-        dropped |= tag in DROPPED or (tag == "header" and not article) or (
-            tag not in ("html", "body") and "=" in attributes and _marked(attributes))
-        self.open.append((tag, dropped, article or tag in ("article", "main"), len(self.blocks), []))
+        if tag in DROPPED:
+            dropped = DROPPED_WHOLE
+        elif tag == "header" and not article:
+            dropped = max(dropped, NAMED)
+        self.open.append((tag, dropped, article or is_article, len(self.blocks), []))
 
     def text(self, template: set[int]) -> str:
         """The blocks that are left without the ``template`` subtrees."""

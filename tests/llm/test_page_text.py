@@ -16,6 +16,15 @@ SCHEMA = "page_id long, url string, html string, text string, _host string"
     ("<main><p>text</p><section id=comments><p>nice!</p></section><form>mail</form></main><p>outside", "text"),
     ("<p title='a>b'>x</p><script>var t = '</p><p>no';</script><!-- <p>no</p> --><style>p{}</style>y", "x\n\ny"),
     ("<article><header><h1>Title</h1></header><p>5 < 6 &lt; 7&nbsp;\n 8</p><aside>see also</aside><p>cut &am", "Title\n\n5 < 6 < 7 8\n\ncut &am"),
+    ("<main class='with-sidebar'><p>a</p></main>", "a"), ("<article class=social-post>a</article>", "a"),
+    ("<div class='content-sidebar-wrap'>menu<article><p>a</p><div class=share>tell</div></article></div>", "a"),
+    ("<article><h2 class='article-header'>T</h2><div class=header><p>by me</p></div>a</article>", "T\n\nby me\n\na"),
+    ("<h2 class='page-header'>T</h2><p>a</p>", "T\n\na"),
+    ("<p>a <span class='ad'>buy <span>this</span> now</span>b <a class=x>c</a></p>", "a b c"),
+    ("<p>a <span class=ad>buy</p><p>b</p>", "a\n\nb"),
+    ("<p>a <a title=\"5\" tall\">b</a> c <i title='d\">e</i></p><p title=\"x>f</p>", "a b c e\n\nf"),
+    ("<article>a<section id=comments><article><p>nice</p></article></section></article>", "a"),
+    ("<article>a</article><div id='comments'><article>nice</article></div>", "a"),
     ("plain", "plain"), ("", ""), ("<p></p></div></p>", ""), ("<p>a</p><p cla", "a"),
 ])
 def test_rules(markup, text):
