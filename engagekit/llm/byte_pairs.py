@@ -33,7 +33,9 @@ from engagekit.llm.words import free_unused_memory, span_hashes, text_bytes, tex
 # How byte-level vocabularies split text into words before merging bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+#: Characters of white space in a row that are kept from the word pattern.
+LONG_SPACE = 1000
+_LONG_SPACE = re.compile(f"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG_SPACE},}}")
 
 
 class BytePairCoder:
@@ -80,6 +82,8 @@ class BytePairCoder:
         return found
 
     def _merged(self, fragment: str) -> list[int]:
+        if len(fragment) < LONG_SPACE and not any(text in fragment for text in self.special):
+            return self.encoding.encode_ordinary(fragment)
         found = []
         for part in self.special_texts.split(fragment):
             found += [self.special[part]] if part in self.special else self._words(part)
