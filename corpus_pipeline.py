@@ -26,9 +26,12 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, and one row of each doc_id."""
     copies = near_copies.near_copies(docs).filter(F.col("component_id") != F.col("doc_id"))
-    return docs.join(sized_for_join(copies.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(sized_for_join(copies.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    repeated = sized_for_join(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    once = left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

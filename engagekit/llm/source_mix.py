@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 from engagekit.llm.tables import free_name, read, sized_for_join
 
 
+#: Words in an output shard, which one task shuffles, and blocks of a source: beyond that many, blocks grow instead.
+SHARD_WORDS, MOST_BLOCKS = 20_000_000, 50_000
+
+
 def word_count(text: str) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit("[^\\x20\\x09-\\x0D]+")).cast("long")
 
@@ -69,9 +73,13 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
 
 
 def _dealt(quotas: pd.DataFrame, shards: int, seed: int) -> pd.DataFrame:
+    """Which of each source's units, numbered from 1, go to which shard."""
     quotas = quotas.sort_values("source", na_position="last", kind="stable")
     dealt = split_quotas(quotas["drawn"].to_numpy(np.int64), shards, np.random.default_rng(seed))
-    return pd.DataFrame({"source": quotas["source"], "ends": list(dealt.cumsum(axis=0).T)})
+    shard, source = np.nonzero(dealt)
+    last = dealt.cumsum(axis=0)[shard, source]
+    return pd.DataFrame({"source": quotas["source"].to_numpy()[source], "shard": shard,
+                         "first": last - dealt[shard, source] + 1, "last": last})
 
 
 def _with_room(blocks: pd.DataFrame) -> pd.DataFrame:
@@ -97,21 +105,24 @@ def _fitting(docs: pd.DataFrame) -> pd.DataFrame:
 
 def planned_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
                 weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, limit: float = 2.0,
-                block_words: int = 100_000, block_rows: int = 10_000, shards: int = 64, seed: int = 17) -> DataFrame:
+                block_words: int = 100_000, block_rows: int = 10_000, shards: int | None = None, seed: int = 17) -> DataFrame:
     """The key, source and size of every row with its source's words and target and where the mix takes it.
 
-    ``shards`` has one output shard for each time the row is taken, and is empty for rows left out.
+    ``shards`` has one output shard for each time the row is taken, and is empty for rows left out. Unless
+    their number is given, it follows the data, with about ``SHARD_WORDS`` words each.
     """
     def order(*columns: str) -> Column:
         return F.xxhash64(F.lit(seed), *columns)
 
     sized = docs.select(F.col(key).alias("doc"), F.col(source).alias("source"), word_count(text).alias("words"))
     totals = sized.groupBy("source").agg(F.sum("words").alias("words"), F.count("*").alias("rows")).checkpoint()
+    if shards is None:
+        shards = max(1, -(-int(share * (totals.agg(F.sum("words")).first()[0] or 0)) // SHARD_WORDS))
     targets = source_targets(totals.select("source", "words"), weights, share, limit).withColumnsRenamed(
         {"source": "of", "words": "source_words"})
     sources = (totals.select("source", "rows").join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("source")
-               .withColumn("blocks", F.greatest(F.ceil(F.col("source_words") / block_words),
-                                                F.ceil(F.col("rows") / block_rows)))
+               .withColumn("blocks", F.least(F.lit(MOST_BLOCKS), F.greatest(F.ceil(F.col("source_words") / block_words),
+                                                                            F.ceil(F.col("rows") / block_rows))))
                .withColumn("passes", F.coalesce(F.floor(F.try_divide("target", "source_words")), F.lit(0)))
                .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_words")))
     placed = sized.join(sized_for_join(sources), F.col("source").eqNullSafe(F.col("of")))
@@ -142,15 +153,15 @@ def planned_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", te
 
     # Each pass over a block is one unit; the splitting tree says how many of a source's go to which shard.
     ends = (blocks.groupBy("source").agg(F.sum(F.col("passes") + F.col("extra")).alias("drawn"))
-            .groupBy().applyInPandas(lambda q: _dealt(q, shards, seed), "source string, ends array<long>"))
+            .groupBy().applyInPandas(lambda q: _dealt(q, shards, seed), "source string, shard int, first long, last long")
+            .select(F.col("source").alias("of"), "shard", F.explode(F.sequence("first", "last")).alias("at")))
     turn = Window.partitionBy("source").orderBy(order("block", "pass"), "block", "pass")
     units = (blocks.filter(F.col("passes") + F.col("extra") > 0)
              .select("source", "block", F.explode(F.sequence(F.lit(1), (F.col("passes") + F.col("extra")).cast("int")))
                      .alias("pass"))
              .withColumn("place", F.row_number().over(turn))
-             .join(ends.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-             .groupBy("source", "block").agg(F.array_sort(F.collect_list(F.struct(
-                 "pass", F.size(F.filter("ends", lambda end: end < F.col("place"))).alias("shard")))).alias("units")))
+             .join(ends, F.col("source").eqNullSafe(F.col("of")) & (F.col("place") == F.col("at")))
+             .groupBy("source", "block").agg(F.array_sort(F.collect_list(F.struct("pass", "shard"))).alias("units")))
     chosen = (units.join(fitting.withColumnsRenamed({"source": "of", "block": "at"}),
                          F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")), "left")
               .select(F.col("source").alias("of"), F.col("block").alias("at"), F.col("units.shard").alias("dealt"),
@@ -164,13 +175,14 @@ def planned_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", te
                     F.coalesce(taken, F.array().cast("array<int>")).alias("shards")))
 
 
-def mixed(docs: DataFrame, key: str = "doc_id", shards: int = 64, seed: int = 17, **plan) -> DataFrame:
-    """The mix itself: every row as often as it is taken, shard by shard, in random order within a shard."""
+def mixed(docs: DataFrame, key: str = "doc_id", seed: int = 17, **plan) -> DataFrame:
+    """The mix itself: every row as often as it is taken, a partition for each shard, in random order within it."""
     own, shard = free_name(docs, "_own"), free_name(docs, "_shard")
-    taken = planned_mix(docs, key, shards=shards, seed=seed, **plan).filter(F.size("shards") > 0)
+    taken = planned_mix(docs, key, seed=seed, **plan).filter(F.size("shards") > 0)
     taken = sized_for_join(taken.select(F.col(key).alias(own), F.col("shards").alias(shard)).dropDuplicates([own]))
-    return (docs.join(taken, docs[key] == F.col(own)).select(*docs.columns, F.explode(shard).alias(shard))
-            .repartition(shards, shard).sortWithinPartitions(shard, F.xxhash64(F.lit(seed), key, shard), key)
+    shards = (taken.agg(F.max(F.array_max(shard))).first()[0] or 0) + 1
+    return (docs.join(taken, docs[key].eqNullSafe(F.col(own))).select(*docs.columns, F.explode(shard).alias(shard))
+            .repartitionById(shards, F.col(shard)).sortWithinPartitions(F.xxhash64(F.lit(seed), key, shard), key)
             .select(docs.columns))
 
 

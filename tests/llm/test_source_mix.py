@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from engagekit.llm import source_mix
 from engagekit.llm.source_mix import mixed, planned_mix, source_targets, split_quotas
 
 SCHEMA = "doc_id long, text string, source string, size string, shards int"
@@ -41,7 +42,8 @@ def test_splitting_tree_deals_every_block_once():
 
 def documents(spark):
     rows = [(i, "w " * (1 + i % 7), "abc"[i % 3], "x", 1) for i in range(300)]
-    return spark.createDataFrame([*rows, (900, None, "a", None, None), (901, "one two", None, None, None)], SCHEMA)
+    return spark.createDataFrame([*rows, (900, None, "a", None, None), (901, "one two", None, None, None),
+                                  (None, "no key", "b", None, None)], SCHEMA)
 
 
 def test_taken_words_meet_the_targets(spark):
@@ -70,6 +72,15 @@ def test_mix_has_each_row_as_often_as_planned(spark):
     assert rows.columns == docs.columns
     counts = {r.doc_id: r["count"] for r in rows.groupBy("doc_id").count().collect()}
     assert counts == {d: n for d, n in times.items() if n}
+    assert rows.rdd.getNumPartitions() <= 8
+
+
+def test_number_of_shards_follows_the_words(spark, monkeypatch):
+    docs = documents(spark)
+    for words, shards in ((100, 19), (10_000, 1)):
+        monkeypatch.setattr(source_mix, "SHARD_WORDS", words)
+        dealt = planned_mix(docs, block_words=20).select(F.explode("shards")).distinct().count()
+        assert shards - 2 <= dealt <= shards
 
 
 def test_empty_table(spark):
