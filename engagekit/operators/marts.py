@@ -33,9 +33,10 @@ def latest_posts(tt_posts: DataFrame, ig_posts: DataFrame) -> DataFrame:
     shared = ["event_id", "post_id", "user_id", "platform", "post_url", "post_description",
               "created_at", "like_count", "comment_count", "ingested_at"]
     tt = tt_posts.select(*shared, _null("string").alias("cover_image_url"), "view_count", "share_count",
-                         "favorite_count")
+                         "favorite_count", "language")
     ig = ig_posts.select(*shared, "cover_image_url", _null("bigint").alias("view_count"),
-                         _null("bigint").alias("share_count"), _null("bigint").alias("favorite_count"))
+                         _null("bigint").alias("share_count"), _null("bigint").alias("favorite_count"),
+                         _null("string").alias("language"))
     return keep_first(
         tt.unionByName(ig), ["platform", "post_id"],
         [F.col("ingested_at").desc_nulls_last(), F.col("like_count").desc_nulls_last(),

@@ -9,8 +9,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.functions.columns import sentiment_label
-from engagekit.operators import learn, scoring
+from engagekit.functions.columns import sentiment_label, surrogate_key
+from engagekit.operators import languages, learn, marts, scoring
 from engagekit.plans.context import DEFAULT_NOW, Tables
 from engagekit.plans.scoring import score_incrementally
 from engagekit.sources.store import VersionedTable, new_run_dir
@@ -70,3 +70,29 @@ def score_with_learned_model(spark: SparkSession, tables_dir: str, now: str = DE
     scorer = learn.LearnedScorer(model, t.lexicon)
     table = VersionedTable(spark, f"{run_dir}/score_cache", SCORE_SCHEMA)
     return score_incrementally(t.bronze, table, scorer, now, "mark", seed=t.earlier_scores)
+
+
+def fill_missing_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of posts and Instagram comments that come without one, and of held-out posts for comparison.
+
+    The model learns from the other captions with a stated language and is saved; the share of held-out
+    posts it gets right is logged and written beside it as ``metrics.json``."""
+    t = Tables(spark, tables_dir)
+    run_dir = new_run_dir(spark, "fill_missing_languages")
+    posts = marts.latest_posts(t.tt_posts, t.ig_posts).select(
+        F.lit("post").alias("entity_type"), surrogate_key("platform", "post_id").alias("item_key"), "platform",
+        F.col("post_description").alias("text"), languages.stated_language("language").alias("stated_language"))
+    comments = marts.latest_comments(t.tt_comments.where(F.lit(False)), t.ig_comments).select(
+        F.lit("comment"), "comment_key", "platform", "comment_text", F.lit(None).cast("string"))
+    posts = posts.where(~scoring.is_blank("text")).checkpoint()
+    stated, held_out = F.col("stated_language").isNotNull(), learn.is_test("item_key")
+    model = languages.train(posts.where(stated & ~held_out).select("text", F.col("stated_language").alias("language")))
+    model.write().overwrite().save(f"{run_dir}/model")
+    asked = posts.where(~stated | held_out).union(comments).where(~scoring.is_blank("text"))
+    found = languages.with_language(model, asked).drop("text").checkpoint()
+    metrics = found.where(stated).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg((F.col("predicted_language") == F.col("stated_language")).cast("double")).alias("accuracy")).first().asDict()
+    log.info("held-out accuracy %s", metrics)
+    spark.createDataFrame([(json.dumps(metrics),)], "metrics string").coalesce(1).write.text(f"{run_dir}/metrics.json")
+    return found
