@@ -1,26 +1,29 @@
 """Running comment statistics over bronze read as a stream.
 
 Each comment event counts once, by its first delivery (earliest load time,
-then smallest payload). A micro-batch keeps the first delivery of each event
-within the batch, drops events seen by earlier batches (the seen-id table),
-and writes its partial counts; the running result is the sum of the
-partials. State is kept in per-batch tables and progress in the query
-checkpoint, so a restart neither loses nor double-counts events. Nothing is
-dropped for lateness: a comment loaded months after it was written still
-counts in its own hour.
+then smallest payload), whatever order the files arrive in. A micro-batch keeps
+the first delivery of each event within the batch and compares it with the one
+that counts so far. New events add to the counts; where an earlier delivery turns
+up late, the counted one is taken back and the earlier one added. The running
+result is the sum of all partial counts.
+
+The counted deliveries and the partial counts are kept in per-batch tables and
+progress in the query checkpoint, so a restart neither loses nor double-counts
+events. Nothing is dropped for lateness: a comment loaded months after it was
+written still counts in its own hour.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import epoch_to_ntz, json_long, json_string, parse_payload, sentiment_label
 from engagekit.functions.sentiment import LexiconScorer
 from engagekit.functions.text import with_word_tokens
-from engagekit.operators.dedupe import keep_first, without_known_keys
+from engagekit.operators.dedupe import join_checked_small, keep_first
 from engagekit.operators.scoring import is_blank
 from engagekit.sources.store import new_run_dir
 from engagekit.sources.tables import BRONZE_SCHEMA, read_table, table_path
@@ -39,23 +42,52 @@ def comment_facts(rows: DataFrame) -> DataFrame:
         epoch_to_ntz(created).alias("created_at"))
 
 
+def delivery_order() -> list[Column]:
+    """The first delivery of an event is the one that counts."""
+    return [F.col("ingested_at").asc_nulls_last(), F.col("raw_payload").asc_nulls_last()]
+
+
+def changed_deliveries(firsts: DataFrame, counted: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Deliveries to add to the counts and those to take back (None if there are none).
+
+    ``firsts`` has one delivery per event; ``counted`` all that were ever counted, of which the first one of
+    an event still is. Only ids and load times of ``counted`` are read, unless an earlier delivery turned up."""
+    new_at = firsts.select("event_id", F.col("ingested_at").alias("new_at"))
+    met = join_checked_small(counted.select("event_id", "ingested_at"), new_at, ["event_id"]).groupBy("event_id").agg(
+        F.min("ingested_at").alias("counted_at"), F.first("new_at").alias("new_at")).checkpoint()
+    unseen = firsts.join(met, "event_id", "left_anti")
+    maybe_late = met.where(F.coalesce(F.col("new_at") <= F.col("counted_at"), F.lit(True))).select("event_id")
+    if maybe_late.isEmpty():
+        return unseen, None
+    # Both deliveries of an event side by side: the first one is to count.
+    old = keep_first(join_checked_small(counted, maybe_late, ["event_id"], "left_semi"), ["event_id"], delivery_order())
+    new = firsts.join(maybe_late, "event_id", "left_semi")
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    replaced = keep_first(both, ["event_id"], [*delivery_order(), F.col("is_new")]).where("is_new").select("event_id").checkpoint()
+    return (unseen.unionByName(new.join(replaced, "event_id", "left_semi")), old.join(replaced, "event_id", "left_semi"))
+
+
 def bronze_stream_job(spark: SparkSession, bronze_path: str, state_dir: str,
                       partial: Callable[[DataFrame], DataFrame], partial_schema: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run ``partial`` over the first delivery of every comment event in the
-    stream and return all partial rows written so far."""
-    seen = BatchTable(spark, f"{state_dir}/seen_events", "event_id string")
+    """Run ``partial`` over the first delivery of every comment event in the stream and return all partial rows so far.
+
+    The last column of ``partial_schema`` is the count; it is negative in rows that take a delivery back."""
+    counted = BatchTable(spark, f"{state_dir}/counted_events", BRONZE_SCHEMA)
     partials = BatchTable(spark, f"{state_dir}/partials", partial_schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        firsts = keep_first(batch, ["event_id"],
-                            [F.col("ingested_at").asc_nulls_last(), F.col("raw_payload").asc_nulls_last()])
-        new = without_known_keys(firsts, seen.read(before=batch_id), "event_id").persist()
+        firsts = keep_first(batch, ["event_id"], delivery_order()).persist()
         try:
-            seen.write(new.select("event_id"), batch_id)
-            partials.write(partial(comment_facts(new)), batch_id)
+            added, taken_back = changed_deliveries(firsts, counted.read(before=batch_id))
+            counted.write(added, batch_id)
+            counts = partial(comment_facts(added))
+            if taken_back is not None:
+                *keys, count = counts.columns
+                counts = counts.unionByName(partial(comment_facts(taken_back)).select(*keys, (-F.col(count)).alias(count)))
+            partials.write(counts, batch_id)
         finally:
-            new.unpersist()
+            firsts.unpersist()
 
     reader = spark.readStream.schema(BRONZE_SCHEMA)
     if max_files_per_trigger:
@@ -65,6 +97,12 @@ def bronze_stream_job(spark: SparkSession, bronze_path: str, state_dir: str,
     return partials.read()
 
 
+def summed(parts: DataFrame, count: str) -> DataFrame:
+    """The running counts: partial rows added up, without what was taken back altogether."""
+    keys = [c for c in parts.columns if c != count]
+    return parts.groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count)).where(F.col(count) > 0)
+
+
 def word_count_partial(stop_words: DataFrame) -> Callable[[DataFrame], DataFrame]:
     def run(facts: DataFrame) -> DataFrame:
         tokens = with_word_tokens(facts.select("comment_text"), "comment_text", stop_words)
@@ -89,28 +127,30 @@ def hourly_volume_partial(facts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("comments")))
 
 
-def stream_word_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_word_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Running word counts over comment events streamed from bronze."""
     state = state_dir or new_run_dir(spark, "stream_word_counts")
-    parts = bronze_stream_job(spark, table_path(tables_dir, "raw_social_events"), state,
-                              word_count_partial(read_table(spark, tables_dir, "stop_words")),
-                              "word string, count bigint")
-    return parts.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+    return summed(bronze_stream_job(
+        spark, table_path(tables_dir, "raw_social_events"), state,
+        word_count_partial(read_table(spark, tables_dir, "stop_words")),
+        "word string, count bigint", max_files_per_trigger), "count")
 
 
-def stream_post_sentiment_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_post_sentiment_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running per-post counts of comment sentiment labels."""
     state = state_dir or new_run_dir(spark, "stream_post_sentiment_counts")
-    parts = bronze_stream_job(spark, table_path(tables_dir, "raw_social_events"), state,
-                              sentiment_count_partial(read_table(spark, tables_dir, "sentiment_lexicon")),
-                              "platform string, post_id string, label string, comments bigint")
-    totals = parts.groupBy("platform", "post_id", "label").agg(F.sum("comments").cast("bigint").alias("comments"))
-    return totals.where(F.col("comments") > 0)
+    return summed(bronze_stream_job(
+        spark, table_path(tables_dir, "raw_social_events"), state,
+        sentiment_count_partial(read_table(spark, tables_dir, "sentiment_lexicon")),
+        "platform string, post_id string, label string, comments bigint", max_files_per_trigger), "comments")
 
 
-def stream_hourly_comment_volume(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_hourly_comment_volume(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Comments per post per hour of writing, late arrivals included."""
     state = state_dir or new_run_dir(spark, "stream_hourly_comment_volume")
-    parts = bronze_stream_job(spark, table_path(tables_dir, "raw_social_events"), state, hourly_volume_partial,
-                              "platform string, post_id string, hour_start timestamp_ntz, comments bigint")
-    return parts.groupBy("platform", "post_id", "hour_start").agg(F.sum("comments").cast("bigint").alias("comments"))
+    return summed(bronze_stream_job(
+        spark, table_path(tables_dir, "raw_social_events"), state, hourly_volume_partial,
+        "platform string, post_id string, hour_start timestamp_ntz, comments bigint", max_files_per_trigger), "comments")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from engagekit.functions.sentiment import LexiconScorer
 from engagekit.operators import ingest, scoring
 from engagekit.sources.bronze import BRONZE_COLUMNS
-from engagekit.sources.store import new_run_dir
+from engagekit.sources.store import new_run_dir, path_exists
 from engagekit.sources.tables import BRONZE_SCHEMA, LANDING_SCHEMA, SCORE_SCHEMA, read_table, table_path
 from engagekit.streaming.state import BatchTable, run_available, table_stream
 
@@ -79,8 +79,10 @@ def stream_landing_refresh(spark: SparkSession, tables_dir: str, state_dir: str
     """Stream the landing table into bronze and score new comments; returns
     the rows added to bronze."""
     state_dir = state_dir or new_run_dir(spark, "stream_landing_refresh")
+    has_scores = path_exists(spark, table_path(tables_dir, "score_cache"))
+    scores = read_table(spark, tables_dir, "score_cache") if has_scores else spark.createDataFrame([], SCORE_SCHEMA)
     return landing_stream_job(
         spark, table_path(tables_dir, "landing_fetches"),
         spark.read.schema(BRONZE_SCHEMA).parquet(table_path(tables_dir, "raw_social_events")),
-        read_table(spark, tables_dir, "score_cache"), read_table(spark, tables_dir, "sentiment_lexicon"),
+        scores, read_table(spark, tables_dir, "sentiment_lexicon"),
         state_dir)
