@@ -27,7 +27,7 @@ from engagekit.llm.tables import free_name, read, sized_for_join
 
 
 #: Words in an output shard, which one task shuffles, and blocks of a source: beyond that many, blocks grow instead.
-SHARD_WORDS, MOST_BLOCKS = 20_000_000, 50_000
+SHARD_WORDS, MOST_BLOCKS = 4_000_000, 50_000
 
 
 def word_count(text: str) -> Column:
