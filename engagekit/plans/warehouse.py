@@ -19,7 +19,7 @@ from engagekit.functions.columns import ntz
 from engagekit.functions.sentiment import Scorer
 from engagekit.operators import erasure, ingest, scoring
 from engagekit.plans.context import Tables
-from engagekit.plans.ingest import load_landing
+from engagekit.plans.ingest import LoadResult, load_landing
 from engagekit.plans.refresh import build_gold, write_counted
 from engagekit.sources.bronze import BronzeLog
 from engagekit.sources.store import VersionedTable, new_run_dir
@@ -46,19 +46,20 @@ class Warehouse:
             current = self.first_scores
         return self.spark.createDataFrame([], SCORE_SCHEMA) if current is None else current
 
-    def load(self, landing: DataFrame, now: str) -> int:
-        """Append landed events that bronze lacks, but none by erased users; returns how many."""
+    def load(self, landing: DataFrame, now: str) -> LoadResult:
+        """Append landed events that bronze lacks, but none by erased users."""
         return load_landing(self.spark, landing, self.bronze, now, f"{self.root}/quarantine", uuid.uuid4().hex,
-                            erased_users=self.erased_versions.latest()).inserted_rows
+                            erased_users=self.erased_versions.latest())
 
-    def score(self, scorer: Scorer, now: str) -> int:
-        """Score comments loaded since the last run and put them into the cache; returns how many."""
+    def score(self, scorer: Scorer, now: str) -> DataFrame:
+        """Score comments loaded since the last run and put them into the cache; returns their rows."""
         cache = self.scores()
         path = f"{self.root}/new_scores/{uuid.uuid4().hex}"
-        written = write_counted(scoring.new_scores_by_mark(self.bronze.read(), cache, scorer, now), path)
-        if written:
-            self.score_versions.write_next(scoring.upsert(cache, self.spark.read.schema(SCORE_SCHEMA).parquet(path)))
-        return written
+        count = write_counted(scoring.new_scores_by_mark(self.bronze.read(), cache, scorer, now), path)
+        new = self.spark.read.schema(SCORE_SCHEMA).parquet(path)
+        if count:
+            self.score_versions.write_next(scoring.upsert(cache, new))
+        return new
 
     def build_gold(self, env: str = "prod") -> dict[str, int]:
         """Replace the gold tables; returns the rows of each."""
@@ -94,8 +95,8 @@ def daily_refresh_history(spark: SparkSession, tables_dir: str, output_dir: str
     for run in t.landing.groupBy(day).count().orderBy("day").collect():  # one row per calendar day
         start, end = str(run["day"]), str(run["day"] + timedelta(days=1))
         landed = t.landing.where((F.col("landed_at") >= ntz(start)) & (F.col("landed_at") < ntz(end)))
-        inserted = house.load(landed, end)
-        scored = house.score(t.scorer, end)
+        inserted = house.load(landed, end).inserted_rows
+        scored = house.score(t.scorer, end).count()
         gold = house.build_gold()
         runs.append((run["day"], run["count"], rejected.get(run["day"], 0), inserted, scored, house.bronze.read().count(),
                      house.scores().count(), gold["fct_social_posts"], gold["fct_social_comments"]))

@@ -67,7 +67,7 @@ def test_erased_users_are_gone_and_stay_away(spark, small, scratch):
     authors = with_author(ingest.build_events(ingest.landing_items(t.landing)).drop("v")).where(F.col("native_user_id").isNotNull())
     newcomer = authors.select("platform", "native_user_id").first()
     house.erase(spark.createDataFrame([tuple(newcomer)], USERS_SCHEMA))
-    assert house.load(t.landing, "2025-07-12 00:00:00") > 0
+    assert house.load(t.landing, "2025-07-12 00:00:00").inserted_rows > 0
     left = with_author(house.bronze.read()).select("platform", "native_user_id").distinct().collect()
     assert not {*SHOWN_ERASURES, tuple(newcomer)} & {tuple(r) for r in left}
 
