@@ -1,20 +1,23 @@
 """Language-model scores of whole texts by a hashed maximum-entropy model.
 
 The next word's probability has two factors: its class given the text before it,
-and the word given its class. The class factor is a softmax over features of the
-last two words' classes: each by itself (bigram and skip) and both together,
-hashed into a fixed number of rows. The weights are trained by updates whose
-gradients Spark tasks compute on the class counts of the whole corpus. The word
-factor is the word's share of its class.
-
-Classes are the most frequent words by themselves, and other words by topic and
-frequency. Rare words and all unseen words share one class, whose unseen part is
-estimated from the words seen once. So the model, like the unigram base beside
-it, gives probabilities that sum to 1 over the known words and one unseen word.
+a softmax over all classes, and the word given its class and the last word, a
+softmax over the two halves of the class, of that half, and so on. The class
+factor has features of the last two words' classes (bigram, skip and both
+together) and of the last word itself; the word factor has features of the last
+word. They are hashed into tables of weights. One pass over all training texts
+counts what followed each feature; the weights are trained on these counts by
+updates that Spark tasks compute.
+
+Classes are the most frequent words by themselves, and others in bands of about as
+many tokens each. Rare words and all unseen words share one class, whose unseen
+part is estimated from the words seen once. So the model, like the unigram base
+beside it, gives probabilities that sum to 1 over the known words and one unseen
+word.
 
 Defined results: NULL and empty texts hold just the end of a text; texts of any
 length are scored whole; rows of one key with different texts are scored each;
-without training texts every word is unseen.
+without training texts every word is unseen. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -32,17 +35,18 @@ from pyspark.sql import functions as F
 from engagekit.llm.tables import read, written
 from engagekit.llm.words import mix, text_slices, word_hashes
 
-TOPICS = 8
-BANDS = 5
 SINGLE = 85
-#: Class of what stands before a text, of its end and of rare and unseen words; then single words, then topics.
+BANDS = 40
+#: Class of what stands before a text, of its end and of rare and unseen words; then single words, then bands.
 START, END, RARE = 0, 1, 2
-CLASSES = 3 + SINGLE + TOPICS * BANDS
-#: Rows of weights for pairs of classes.
-HASHED = 1 << 13
+CLASSES = 3 + SINGLE + BANDS
+#: Rows of weights for pairs of classes, and for the words of each class that holds several.
+HASHED, OWN_ROWS = 1 << 13, 256
+#: Most weights for halves of classes; small corpora have fewer.
+MOST_WEIGHTS = 1 << 21
 #: Rows of weights whose gradients are summed together.
 SUMMED = 512
-END_WORD = np.uint64(0)
+END_WORD, START_WORD = np.uint64(0), np.uint64(1)
 #: Most words whose counts are sent to every task; the counts of others are joined.
 MOST_WORDS = 1 << 19
 
@@ -53,83 +57,16 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, first[1:], END_WORD), first + np.arange(len(first))
 
 
-@dataclass
-class Topics:
-    """A mixture of word distributions over a few frequent words, to tell what a text is about."""
-
-    words: np.ndarray
-    log_share: np.ndarray
-
-    def of(self, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(first) - 1, dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        hit = self.words[at] == tokens
-        text = np.repeat(np.arange(len(first) - 1), np.diff(first))[hit]
-        counts = np.bincount(text * len(self.words) + at[hit], minlength=(len(first) - 1) * len(self.words))
-        return (counts.reshape(-1, len(self.words)) @ self.log_share.T).argmax(axis=1)
-
-
-def learn_topics(docs: DataFrame, max_docs: int = 4000, per_doc: int = 64, seed: int = 11) -> Topics:
-    """Fit topics on the ``per_doc`` most frequent words of at most ``max_docs`` documents."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in text_slices(whole, "text"):
-                tokens, first = _tokens(batch["text"])
-                words, counts = [], []
-                for a, b in zip(first[:-1], first[1:] - 1, strict=True):
-                    w, n = np.unique(tokens[a:b], return_counts=True)
-                    often = np.argsort(-n, kind="stable")[:per_doc]
-                    words.append(w[often].view(np.int64))
-                    counts.append(n[often])
-                yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.int64())),
-                                                  pa.array(counts, pa.list_(pa.int64()))], ["words", "counts"])
-
-    chosen = docs.select("id").orderBy(F.xxhash64("id"), "id").limit(max_docs).distinct()
-    rows = docs.join(F.broadcast(chosen), "id").orderBy("id", F.xxhash64("text")).select("text").mapInArrow(
-        run, "words array<long>, counts array<long>").toPandas()
-    rows = rows[rows["words"].map(len) > 0]
-    if not len(rows):
-        return Topics(np.zeros(0, np.uint64), np.zeros((TOPICS, 0)))
-    text = np.repeat(np.arange(len(rows)), rows["words"].map(len))
-    words, place = np.unique(np.concatenate(list(rows["words"])).view(np.uint64), return_inverse=True)
-    counts = np.concatenate(list(rows["counts"]))
-    often = np.sort(np.argsort(-np.bincount(place, counts), kind="stable")[:256])
-    column = np.full(len(words), -1)
-    column[often] = np.arange(len(often))
-    inside = column[place] >= 0
-    seen = np.zeros((len(rows), len(often)))
-    np.add.at(seen, (text[inside], column[place[inside]]), counts[inside])
-    rng = np.random.default_rng(seed)
-    log_share = np.log(seen[rng.choice(len(seen), TOPICS)] + 0.1 + seen.mean(axis=0))
-    for _ in range(20):
-        log_share -= np.log(np.exp(log_share).sum(axis=1, keepdims=True))
-        fit = seen @ log_share.T
-        weight = np.exp(fit - fit.max(axis=1, keepdims=True))
-        weight /= weight.sum(axis=1, keepdims=True)
-        log_share = np.log(weight.T @ seen + 0.01)
-    return Topics(words[often], log_share - np.log(np.exp(log_share).sum(axis=1, keepdims=True)))
-
-
-def count_words(docs: DataFrame, topics: Topics) -> DataFrame:
-    """(word, n, topic): how often each word occurs in all texts, and in texts of which topic most."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """(word, n): how often each word occurs in all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in text_slices(whole, "text", 16 << 20):
-                tokens, first = _tokens(batch["text"])
-                about = np.repeat(topics.of(tokens, first), np.diff(first))
-                for topic in np.unique(about):
-                    words = np.sort(tokens[about == topic])
-                    edges = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(words[edges].view(np.int64)), pa.array(np.full(len(edges), topic, np.int32)),
-                         pa.array(np.diff(np.append(edges, len(words))).astype(np.int64))], ["word", "topic", "n"])
+                words, n = np.unique(_tokens(batch["text"])[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n.astype(np.int64))],
+                                                 ["word", "n"])
 
-    by_topic = docs.select("text").mapInArrow(run, "word long, topic int, n long")
-    per_topic = [F.sum(F.when(F.col("topic") == t, F.col("n")).otherwise(0)).alias(f"t{t}") for t in range(TOPICS)]
-    most = F.array(*[F.struct(F.col(f"t{t}").alias("n"), F.lit(t).alias("topic")) for t in range(TOPICS)])
-    return by_topic.groupBy("word").agg(F.sum("n").alias("n"), *per_topic).select(
-        "word", "n", F.array_max(most)["topic"].alias("topic"))
+    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -146,6 +83,28 @@ class Vocabulary:
     rare_types: int
     once: int
 
+    def __post_init__(self) -> None:
+        """Line the words up class by class, frequent ones first, and weigh the halves of every class."""
+        order = np.lexsort((self.words, -self.counts, self.classes))
+        self.place = np.empty(len(order), dtype=np.int64)
+        self.place[order] = np.arange(len(order))
+        self.bounds = np.searchsorted(self.classes[order], np.arange(CLASSES + 1))
+        mass = np.concatenate([[0], np.cumsum(self.counts[order] + 0.5)])
+        self.odds = np.zeros(len(order), dtype=np.float32)
+        low, high = self.bounds[:-1], self.bounds[1:]
+        while len(low):
+            halved = high - low > 1
+            low, high = low[halved], high[halved]
+            middle = (low + high) // 2
+            self.odds[middle] = np.log((mass[high] - mass[middle]) / (mass[middle] - mass[low]))
+            low, high = np.concatenate([low, middle]), np.concatenate([middle, high])
+        self.shares = _chance(self.odds.astype(float))
+
+    @property
+    def weights(self) -> int:
+        """How many weights for halves of classes this corpus gets, a power of two."""
+        return 1 << int(np.clip(np.log2(self.tokens + 1) + 1, 14, np.log2(MOST_WEIGHTS)))
+
     def classify(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's class and its place among the frequent words, -1 for others."""
         if not len(self.words):
@@ -154,6 +113,20 @@ class Vocabulary:
         known = self.words[at] == tokens
         return np.where(known, self.classes[at], RARE), np.where(known, at, -1)
 
+    def halvings(self, classes: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """From class to word: the tokens still open, where their range is halved, and if they lie above."""
+        token = np.flatnonzero(at >= 0)
+        place, low, high = self.place[at[token]], self.bounds[classes[token]], self.bounds[classes[token] + 1]
+        while True:
+            halved = high - low > 1
+            if not halved.any():
+                return
+            token, place, low, high = token[halved], place[halved], low[halved], high[halved]
+            middle = (low + high) // 2
+            above = place >= middle
+            yield token, middle, above
+            low, high = np.where(above, middle, low), np.where(above, high, middle)
+
 
 def frequent_words(counts: DataFrame, most: int = MOST_WORDS) -> Vocabulary:
     """The words that occur at least twice and so often that no more than ``most`` do."""
@@ -172,50 +145,106 @@ def frequent_words(counts: DataFrame, most: int = MOST_WORDS) -> Vocabulary:
     found = counts.filter(F.col("n") >= least).toPandas()
     words = found["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
-    words, n, topic = words[order], found["n"].to_numpy(np.int64)[order], found["topic"].to_numpy(np.int64)[order]
-    place = np.empty(len(n), dtype=np.int64)
-    place[np.lexsort((words, -n))] = np.arange(len(n))
-    band = np.minimum(np.maximum(np.log2((place + 1) / SINGLE), 0) / 2.5, BANDS - 1).astype(np.int64)
-    classes = np.where(place < SINGLE, 3 + place, 3 + SINGLE + topic * BANDS + band)
+    words, n = words[order], found["n"].to_numpy(np.int64)[order]
+    falling = np.lexsort((words, -n))
+    others = falling[SINGLE:]
+    classes = np.empty(len(n), dtype=np.int64)
+    classes[falling[:SINGLE]] = 3 + np.arange(min(SINGLE, len(n)))
+    before = np.cumsum(n[others]) - n[others]
+    classes[others] = 3 + SINGLE + before * BANDS // max(n[others].sum(), 1)
     classes[words == END_WORD] = END
     return Vocabulary(words, n, classes, least, *(int(t or 0) for t in totals))
 
 
-def _histories(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of the last and the last but one token before each token."""
-    last, before = np.full(len(tokens), START), np.full(len(tokens), START)
-    last[1:], before[2:] = tokens[:-1], tokens[:-2]
-    last[first[:-1]] = before[first[:-1]] = START
+def _histories(values: np.ndarray, first: np.ndarray, start: int | np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """The last and the last but one value before each token, ``start`` before a text."""
+    last, before = np.full_like(values, start), np.full_like(values, start)
+    last[1:], before[2:] = values[:-1], values[:-2]
+    last[first[:-1]] = before[first[:-1]] = start
     second = first[:-1][np.diff(first) > 1] + 1
-    before[second] = START
+    before[second] = start
     return last, before
 
 
-def count_classes(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(before, counts): for each class two tokens back, how often each class follows each last class."""
+@dataclass
+class Passage:
+    """Tokens with their classes, places in the vocabulary and what stands before them."""
+
+    classes: np.ndarray
+    at: np.ndarray
+    last: np.ndarray
+    before: np.ndarray
+    #: Row of the last word, -1 where its class says as much, and its hash.
+    row: np.ndarray
+    word: np.ndarray
+
+
+def _passage(tokens: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> Passage:
+    classes, at = vocabulary.classify(tokens)
+    last, before = _histories(classes, first, START)
+    with np.errstate(over="ignore"):
+        word = mix(_histories(tokens, first, START_WORD)[0] + np.uint64(3))
+    # Only the rare class and the bands hold several words.
+    group = np.where(last == RARE, 0, last - SINGLE - 2)
+    row = np.where(group >= 0, group * OWN_ROWS + (word % np.uint64(OWN_ROWS)).astype(np.int64), -1)
+    return Passage(classes, at, last, before, row, word)
+
+
+def _slots(word: np.ndarray, middle: np.ndarray, size: int) -> np.ndarray:
+    """The hashed weight of a last word at some halvings."""
+    with np.errstate(over="ignore"):
+        mixed = (word ^ middle.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed >> np.uint64(32)) & np.uint64(size - 1)).astype(np.int64)
+
+
+def _chance(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-odds))
+
+
+def count_features(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(name, at, sums): what followed every feature in all texts, in parts.
+
+    ``classes``: for each class two tokens back, how often each class follows each last class. ``words``: for
+    each class of several words, which classes follow their rows and stand before them. ``halves``: how often a
+    last word was followed by the upper half, how often its class would expect it, and the number of both halves.
+    As many tasks as the cluster has cores read the texts, so what they send doesn't grow with the corpus.
+    """
+    size = vocabulary.weights
+    spark = docs.sparkSession
+    sent = spark.sparkContext.broadcast(vocabulary)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES ** 3, dtype=np.int64)
+        classes, words = np.zeros(CLASSES ** 3), np.zeros((BANDS + 1, 2, OWN_ROWS, CLASSES))
+        halves = np.zeros((size, 3))
         for whole in batches:
             for batch in text_slices(whole, "text"):
-                tokens, first = _tokens(batch["text"])
-                classes, _ = vocabulary.classify(tokens)
-                last, before = _histories(classes, first)
-                total += np.bincount((before * CLASSES + last) * CLASSES + classes, minlength=len(total))
-        for before, counts in enumerate(total.reshape(CLASSES, -1)):
-            cells = np.flatnonzero(counts)
-            if len(cells):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([before], pa.int32()), pa.array([cells.astype(np.int32).tobytes()], pa.binary()),
-                     pa.array([counts[cells].tobytes()], pa.binary())], ["before", "cells", "counts"])
+                p = _passage(*_tokens(batch["text"]), sent.value)
+                np.add.at(classes, (p.before * CLASSES + p.last) * CLASSES + p.classes, 1.0)
+                own = p.row >= 0
+                place = p.row[own] // OWN_ROWS * 2 * OWN_ROWS + p.row[own] % OWN_ROWS
+                np.add.at(words.reshape(-1), place * CLASSES + p.classes[own], 1.0)
+                np.add.at(words.reshape(-1), (place + OWN_ROWS) * CLASSES + p.before[own], 1.0)
+                for token, middle, above in sent.value.halvings(p.classes, p.at):
+                    slots = _slots(p.word[token], middle, size) * 3
+                    np.add.at(halves.reshape(-1), slots, above.astype(float))
+                    np.add.at(halves.reshape(-1), slots + 1, sent.value.shares[middle])
+                    np.add.at(halves.reshape(-1), slots + 2, 1.0)
+        for name, sums in (("classes", classes.reshape(CLASSES, -1)), ("words", words.reshape(BANDS + 1, -1)),
+                           ("halves", halves.reshape(size >> 13, -1))):
+            for at, part in enumerate(sums):
+                if part.any():
+                    yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([at]), pa.array([part.tobytes()])],
+                                                     ["name", "at", "sums"])
 
     def added(parts: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(CLASSES ** 2, dtype=np.int64)
-        for cells, counts in zip(parts["cells"], parts["counts"], strict=True):
-            total[np.frombuffer(cells, np.int32)] += np.frombuffer(counts, np.int64)
-        return pd.DataFrame({"before": parts["before"].iloc[:1], "counts": [total.tobytes()]})
+        total = np.frombuffer(parts["sums"].iloc[0]).copy()
+        for part in parts["sums"].iloc[1:]:
+            total += np.frombuffer(part)
+        return pd.DataFrame({"name": parts["name"].iloc[:1], "at": parts["at"].iloc[:1], "sums": [total.tobytes()]})
 
-    return docs.select("text").mapInArrow(run, "before int, cells binary, counts binary").groupBy(
-        "before").applyInPandas(added, "before int, counts binary")
+    kind = "name string, at long, sums binary"
+    return docs.select("text").coalesce(spark.sparkContext.defaultParallelism).mapInArrow(run, kind).groupBy(
+        "name", "at").applyInPandas(added, kind)
 
 
 def _rows_of_pairs(before: np.ndarray | int) -> np.ndarray:
@@ -246,13 +275,16 @@ def _summed(parts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"name": parts["name"].iloc[:1].tolist(), "row": parts["row"].iloc[:1].tolist()} | sums)
 
 
-def train_classes(counts: DataFrame, rounds: int = 12, prior: float = 2.0) -> ClassModel:
+def train_classes(counts: DataFrame, vocabulary: Vocabulary, rounds: int = 12, prior: float = 2.0) -> ClassModel:
     """Maximise the likelihood of the class counts by gradient updates summed over all tasks.
 
     A weight moves by its gradient over the larger of its seen and expected count, divided by
     the three features that share every prediction; such steps cannot overshoot.
     """
     model = ClassModel(np.zeros((CLASSES, CLASSES)), np.zeros((CLASSES, CLASSES)), np.zeros((HASHED, CLASSES)))
+    without_words = np.bincount(vocabulary.classes, minlength=CLASSES) == 0
+    without_words[RARE] = False
+    model.last[:, without_words] = -50
     for _ in range(rounds):
         sent = counts.sparkSession.sparkContext.broadcast(model)
 
@@ -260,8 +292,8 @@ def train_classes(counts: DataFrame, rounds: int = 12, prior: float = 2.0) -> Cl
             now = sent.value
             sums = [ClassModel(*(np.zeros_like(w) for w in (now.last, now.before, now.pair))) for _ in range(2)]
             for part in parts:
-                for before, cells in zip(part["before"], part["counts"], strict=True):
-                    seen = np.frombuffer(cells, np.int64).reshape(CLASSES, CLASSES).astype(float)
+                for before, cells in zip(part["at"], part["sums"], strict=True):
+                    seen = np.frombuffer(cells).reshape(CLASSES, CLASSES)
                     expected = np.exp(now.log_probability(before)) * seen.sum(axis=1, keepdims=True)
                     for total, found in zip(sums, (seen, expected), strict=True):
                         total.last += found
@@ -275,7 +307,8 @@ def train_classes(counts: DataFrame, rounds: int = 12, prior: float = 2.0) -> Cl
                         for column, total in (("seen", seen), ("expected", expected))})
 
         kind = "name string, row long, seen binary, expected binary"
-        found = counts.mapInPandas(run, kind).groupBy("name", "row").applyInPandas(_summed, kind).toPandas()
+        found = counts.filter("name = 'classes'").mapInPandas(run, kind).groupBy("name", "row").applyInPandas(
+            _summed, kind).toPandas()
         sent.destroy()
         moved = {name: getattr(model, name).copy() for name in ("last", "before", "pair")}
         for name, row, *sums in found.itertuples(index=False):
@@ -285,16 +318,75 @@ def train_classes(counts: DataFrame, rounds: int = 12, prior: float = 2.0) -> Cl
     return model
 
 
+@dataclass
+class WordModel:
+    """The class model as a table, weights of last words for classes and for halves of classes."""
+
+    vocabulary: Vocabulary
+    classes: np.ndarray
+    words: np.ndarray
+    #: Logarithm of what the weights of a last word's row add up to, by the class before it.
+    scale: np.ndarray
+    halves: np.ndarray
+
+    def log_probability(self, p: Passage) -> np.ndarray:
+        """Natural logarithm of each token's probability, for rare words that of their class."""
+        out = self.classes[p.before * CLASSES + p.last, p.classes].astype(float)
+        own = p.row >= 0
+        out[own] += self.words[p.row[own], p.classes[own]] - self.scale[p.row[own], p.before[own]]
+        for token, middle, above in self.vocabulary.halvings(p.classes, p.at):
+            odds = self.vocabulary.odds[middle] + self.halves[_slots(p.word[token], middle, len(self.halves))]
+            out[token] += np.log(_chance(np.where(above, odds, -odds)))
+        return out
+
+
+def train_words(counts: DataFrame, vocabulary: Vocabulary, model: ClassModel, rounds: int = 10,
+                class_prior: float = 8.0, half_prior: float = 4.0) -> WordModel:
+    """Add features of the last word to the class model.
+
+    Every feature counts as seen ``prior`` times more than it was, followed by what the model without it expects.
+    Weights rise where more was seen than expected, and fall where less was, until both agree.
+    """
+    classes = np.stack([model.log_probability(b) for b in range(CLASSES)]).astype(np.float32)
+    sent = counts.sparkSession.sparkContext.broadcast(classes)
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for name, at, sums in (row for part in parts for row in part.itertuples(index=False)):
+            if name == "words":
+                chance = np.exp(sent.value[:, at + SINGLE + 2 if at else RARE].astype(float))
+                seen, before = np.frombuffer(sums).reshape(2, OWN_ROWS, CLASSES)
+                more = class_prior / np.maximum(before.sum(axis=1, keepdims=True), 1)
+                seen, before = seen + more * (before @ chance), before * (1 + more)
+                weights = np.zeros((OWN_ROWS, CLASSES))
+                for _ in range(rounds):
+                    expected = np.exp(weights) * ((before / (np.exp(weights) @ chance.T)) @ chance)
+                    weights += np.log((seen + 1e-9) / (expected + 1e-9))
+                weights = np.stack([weights, np.log(np.exp(weights) @ chance.T)])
+            else:
+                above, expected, n = np.frombuffer(sums).reshape(-1, 3).T
+                share = np.where(n > 0, expected / np.maximum(n, 1), 0.5)
+                below = n - above + half_prior * (1 - share)
+                weights = np.log((above + half_prior * share) / below * (1 - share) / share)
+            yield pd.DataFrame({"name": [name], "at": [at], "sums": [weights.astype(np.float32).tobytes()]})
+
+    found = counts.filter("name <> 'classes'").mapInPandas(run, counts.schema).toPandas()
+    sent.destroy()
+    words = np.zeros((BANDS + 1, 2, OWN_ROWS, CLASSES), dtype=np.float32)
+    halves = np.zeros((vocabulary.weights >> 13, 1 << 13), dtype=np.float32)
+    for name, at, weights in found.itertuples(index=False):
+        (words if name == "words" else halves)[at].reshape(-1)[:] = np.frombuffer(weights, np.float32)
+    return WordModel(vocabulary, classes.reshape(-1, CLASSES), words[:, 0].reshape(-1, CLASSES),
+                     words[:, 1].reshape(-1, CLASSES), halves.reshape(-1))
+
+
 def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
     """``docs`` (id, text) with n_tokens, n_known, train_tokens, base_score and score, learned from ``training``."""
-    training = training.select("id", "text")
-    counts = written(count_words(training, learn_topics(training)), "language_model_words")
+    training = training.select("text")
+    counts = written(count_words(training), "language_model_words")
     vocabulary = frequent_words(counts)
-    model = train_classes(written(count_classes(training, vocabulary).repartition(8, "before"),
-                                  "language_model_classes"))
-    table = np.concatenate([(model.log_probability(b) / np.log(10)).astype(np.float32) for b in range(CLASSES)])
-    by_class = np.bincount(vocabulary.classes, vocabulary.counts + 0.5, minlength=CLASSES)
-    in_class = np.log10((vocabulary.counts + 0.5) / by_class[vocabulary.classes])
+    features = written(count_features(training, vocabulary).repartition(8, "at"), "language_model_features")
+    model = train_words(features, vocabulary, train_classes(features, vocabulary))
+    sent = docs.sparkSession.sparkContext.broadcast(model)
     base = np.log10(vocabulary.counts + 0.5)
     all_words = np.log10(vocabulary.tokens + 0.5 * (vocabulary.types + 1))
     # Of the rare class, as much is unseen as words were seen once.
@@ -306,12 +398,10 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
             for batch in text_slices(whole, "text"):
                 tokens, first = _tokens(batch["text"])
                 text = np.repeat(np.arange(len(batch)), np.diff(first))
-                classes, at = vocabulary.classify(tokens)
-                last, before = _histories(classes, first)
-                frequent = at >= 0
-                score = table[before * CLASSES + last, classes].astype(float)
-                score[frequent] += in_class[at[frequent]]
-                own = np.where(frequent, base[at] if len(base) else 0.0, 0.0)
+                passage = _passage(tokens, first, sent.value.vocabulary)
+                frequent = passage.at >= 0
+                score = sent.value.log_probability(passage) / np.log(10)
+                own = np.where(frequent, base[passage.at] if len(base) else 0.0, 0.0)
                 rare = np.bincount(text[~frequent], minlength=len(batch))
                 offsets = np.concatenate([[0], np.cumsum(rare)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,21 +79,38 @@ def test_base_scores_equal_counting_and_the_model_beats_them(spark, medium):
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
 
 
-def test_class_probabilities_sum_to_one_and_training_helps(spark):
-    docs = spark.createDataFrame([(i, "a b c " * 9 + f"u{i}", "r", 1) for i in range(20)], SCHEMA).select("id", "text")
-    words = language_model.frequent_words(language_model.count_words(docs, language_model.learn_topics(docs)))
-    counts = language_model.count_classes(docs, words).cache()
-    models = [language_model.train_classes(counts, rounds) for rounds in (0, 4, 12)]
-    seen = {r.before: np.frombuffer(r.counts, np.int64).reshape(language_model.CLASSES, -1) for r in counts.collect()}
-    fits = [sum((n * m.log_probability(b)).sum() for b, n in seen.items()) for m in models]
-    assert fits[0] < fits[1] < fits[2]
-    assert np.exp(models[2].log_probability(5)).sum(axis=1) == pytest.approx(1)
-
-
-def test_most_pairs_of_classes_have_weights_of_their_own_and_many_words_are_known():
-    rows = np.concatenate([language_model._rows_of_pairs(b) for b in range(language_model.CLASSES)])
-    assert len(np.unique(rows)) > 0.4 * language_model.CLASSES ** 2
-    assert language_model.MOST_WORDS >= 500_000
+def word_pairs(pairs: int, texts: int, seed: int) -> list[tuple[int, str]]:
+    """Made-up texts in which every second word is fixed by the one before it."""
+    rng = np.random.default_rng(seed)
+    return [(i, " ".join(f"a{k} b{k * 7 % pairs}" for k in rng.integers(0, pairs, 50))) for i in range(texts)]
+
+
+def test_words_fixed_by_the_word_before_are_foreseen(spark):
+    pairs = 1000
+    training = spark.createDataFrame(word_pairs(pairs, 2000, 1), "id long, text string")
+    docs = spark.createDataFrame(word_pairs(pairs, 50, 2), "id long, text string")
+    rows = language_model.scored(docs, training).collect()
+    # Half of the words are drawn from all pairs (-3.0), the others follow from them (0).
+    assert sum(r.score for r in rows) / sum(r.n_tokens for r in rows) > -1.9
+
+
+def test_probabilities_of_all_next_words_sum_to_one(spark):
+    training = spark.createDataFrame(word_pairs(300, 60, 3) + [(99, "once only")], "id long, text string")
+    words = [r.w for r in training.selectExpr("explode(split(text, ' ')) AS w").distinct().collect()]
+    start = "a1 b7 a2"
+    asked = [(0, start)] + [(i, f"{start} {w}") for i, w in enumerate([*words, "unseen"], 1)]
+    found = language_model.frequent_words(language_model.count_words(training))
+    features = language_model.count_features(training, found).cache()
+    classes = language_model.train_classes(features, found)
+    model = language_model.train_words(features, found, classes)
+    tokens = np.concatenate([language_model._tokens(pa.array([text]))[0][:-1] for _, text in asked[1:]])
+    first = np.arange(len(asked)) * 4
+    passage = language_model._passage(tokens, first, found)
+    logs = language_model._passage(np.insert(tokens[:3], 3, language_model.END_WORD), np.array([0, 4]), found)
+    chance, last = np.exp(model.log_probability(passage)[3::4]), passage.at[3::4]
+    # Rare and unseen words share one class, so that one counts once.
+    total = chance[last >= 0].sum() + chance[last < 0][0] + np.exp(model.log_probability(logs)[3])
+    assert total == pytest.approx(1, abs=1e-4)
 
 
 def test_likelihoods_of_odd_rows(spark):
