@@ -78,6 +78,14 @@ def comment_sentiment(bronze: DataFrame, scorer: Scorer, now: str, keys: DataFra
     return score_rows(latest.where(~is_blank("comment_text")), scorer, now)
 
 
+def label_moves(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How two scorings of the same cache differ: comments per old and new label, and their mean change of score."""
+    before = old.select("comment_key", F.col("sentiment_label").alias("old_label"), F.col("sentiment_score").alias("_old"))
+    after = new.select("comment_key", "platform", F.col("sentiment_label").alias("new_label"), "sentiment_score")
+    return after.join(before, "comment_key").groupBy("platform", "old_label", "new_label").agg(
+        F.count(F.lit(1)).alias("comments"), F.avg(F.col("sentiment_score") - F.col("_old")).alias("mean_score_change"))
+
+
 def lexicon_coverage(bronze: DataFrame, scorer: LexiconScorer) -> DataFrame:
     """Per platform and language, how many of the scored comments have a word that counts for their score.
 

@@ -98,6 +98,21 @@ def cache_as_of(spark: SparkSession, runs_path: str, run: str) -> DataFrame:
     return scoring.cache_from_runs(by_run.where(F.col("run") <= F.lit(run).cast("timestamp_ntz")).drop("run"))
 
 
+def switch_scorer(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW,
+                  output_dir: str | None = None) -> DataFrame:
+    """Score every cached comment anew, so that one scorer made all scores, and show how labels move.
+
+    The new scores are the cache's next version; the one before stays readable. A run with the
+    ``output_dir`` of an earlier one switches the cache that it left."""
+    t = Tables(spark, tables_dir)
+    table = VersionedTable(spark, f"{output_dir or new_run_dir(spark, 'switch_scorer')}/score_cache", SCORE_SCHEMA)
+    old = table.latest()
+    if old is None:
+        old = table.read(table.write_next(t.cache.select(*scoring.SCORE_COLUMNS)))
+    new = table.read(table.write_next(scoring.score_rows(old, t.scorer, now)))
+    return scoring.label_moves(old, new)
+
+
 def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of comments the lexicon has a word for, per platform and language."""
     t = Tables(spark, tables_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from engagekit.functions.sentiment import LexiconScorer
 from engagekit.operators import scoring
-from engagekit.plans.scoring import score_incrementally
+from engagekit.plans.scoring import score_incrementally, switch_scorer
 from engagekit.sources.store import VersionedTable
 from engagekit.sources.tables import BRONZE_SCHEMA, SCORE_SCHEMA
 
@@ -79,3 +79,15 @@ def test_replayed_runs_equal_sequential_replay(spark, lexicon, scratch):
     sequential = sorted((r.comment_key, r.comment_text, r.scored_at) for r in result.collect())
     at_once = scoring.cache_from_runs(scoring.replayed_run_scores(bronze, scorer))
     assert sorted((r.comment_key, r.comment_text, r.scored_at) for r in at_once.collect()) == sequential
+
+
+def test_switching_the_scorer_twice_moves_no_label(spark, small, scratch):
+    cache = spark.read.parquet(f"{small}/score_cache.parquet")
+    first = switch_scorer(spark, small, output_dir=f"{scratch}/switch").collect()
+    again = switch_scorer(spark, small, output_dir=f"{scratch}/switch").collect()
+    assert sum(r.comments for r in first) == sum(r.comments for r in again) == cache.count()
+    assert all(r.old_label == r.new_label and r.mean_score_change == 0 for r in again)
+    table = VersionedTable(spark, f"{scratch}/switch/score_cache", SCORE_SCHEMA)
+    oldest = table.read(min(table.versions()))
+    columns = ["comment_key", "sentiment_score", "sentiment_label"]
+    assert oldest.select(columns).exceptAll(cache.select(columns)).count() == 0
