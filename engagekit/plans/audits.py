@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from engagekit.functions.columns import surrogate_key
-from engagekit.operators import audits, counters, ingest, marts, reports, threads
+from engagekit.operators import audits, counters, ingest, marts, people, reports, threads
 from engagekit.plans.context import Tables
 from engagekit.plans.refresh import GOLD_TABLES, build_gold
 from engagekit.sources.gold import gold_table
@@ -95,3 +95,9 @@ def gold_quality_checks(spark: SparkSession, tables_dir: str, gold_root: str | N
         gold_root = new_run_dir(spark, "gold_quality_checks")
         build_gold(spark, t.bronze, t.cache, gold_root, env)
     return audits.gold_quality_checks({name: gold_table(spark, gold_root, name, env) for name in GOLD_TABLES})
+
+
+def people_across_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users of both platforms with the person behind them, told by shared handles."""
+    t = Tables(spark, tables_dir)
+    return people.people(t.users, marts.user_sightings(t.tt_posts, t.tt_comments, t.ig_posts, t.ig_comments))
