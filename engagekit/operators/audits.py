@@ -203,9 +203,15 @@ def comment_bursts(fct_comments: DataFrame, factor: float = 3.0) -> DataFrame:
 
 def approx_distinct_commenters(fct_comments: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct commenters per post, with the exact
-    comment count."""
-    return fct_comments.groupBy("post_key").agg(
-        F.approx_count_distinct("commenter_id", rsd).cast("double").alias("est_commenters"),
+    comment count.
+
+    A sketch takes 13 KB however few comments a post has, so short rows are
+    shuffled instead, and a task holds one sketch at a time: Spark aggregates
+    sorted rows where a string is among the aggregates, as the largest id is
+    here, and would otherwise keep the sketches of all posts in a hash map."""
+    known = F.max("commenter_id").isNotNull()
+    return fct_comments.select("post_key", "commenter_id").repartition("post_key").groupBy("post_key").agg(
+        F.when(known, F.approx_count_distinct("commenter_id", rsd)).otherwise(0).cast("double").alias("est_commenters"),
         F.count(F.lit(1)).alias("comments"))
 
 

@@ -75,6 +75,17 @@ def test_approx_distinct_commenters_within_bound(spark, medium):
         assert abs(r.est_commenters - exact.get(r.post_key, 0)) <= max(0.05 * exact.get(r.post_key, 0), 1)
 
 
+def test_approx_distinct_commenters_holds_one_sketch_at_a_time(spark):
+    rows = [("viral", str(i % 3000)) for i in range(9000)] + [(f"p{i}", str(i)) for i in range(50)] + [("unknown", None)]
+    comments = spark.createDataFrame(rows, "post_key string, commenter_id string")
+    found = audits.approx_distinct_commenters(comments)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan and "HashAggregate" not in plan
+    expected = comments.groupBy("post_key").agg(
+        F.approx_count_distinct("commenter_id", 0.01).cast("double"), F.count(F.lit(1)))
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
 def test_approx_top_words_within_bound(spark, medium):
     t = Tables(spark, medium)
     from engagekit.functions.text import with_word_tokens
