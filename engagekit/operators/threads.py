@@ -1,13 +1,14 @@
 """Reply threads: the top-level comment each comment's chain starts from.
 
-Chains are resolved by pointer jumping: every unresolved comment holds a
-pointer to an ancestor and the number of links to it; each round replaces the
-pointer by the ancestor's own pointer (doubling the distance covered) or, when
-the ancestor is resolved, takes its root. A thread of depth d resolves in
-about log2(d) rounds of one join each, with no per-thread grouping, so a huge
-thread is no harder than a small one. While any loop-free chain is
-unresolved, every round resolves at least one comment (the unresolved one
-nearest its root points at a resolved comment), so a round that resolves
+Top-level comments are their own root and most comments are such, so only
+replies are followed. Chains are resolved by pointer jumping: every unresolved
+reply holds a pointer to an ancestor and the number of links to it; each round
+replaces the pointer by the ancestor's own pointer (doubling the distance
+covered) or, when the ancestor is resolved, takes its root. A thread of depth d
+resolves in about log2(d) rounds of one join each, with no per-thread grouping,
+so a huge thread is no harder than a small one. While any loop-free chain is
+unresolved, every round resolves at least one reply (the unresolved one
+nearest its root points at a resolved one), so a round that resolves
 nothing leaves only chains that revisit a comment; those get no root.
 """
 
@@ -19,33 +20,40 @@ from pyspark.sql import functions as F
 from engagekit.functions.columns import surrogate_key
 from engagekit.operators.dedupe import keep_first
 
+# Comments a task joins at once. Ids compress so well that partitions planned by
+# their shuffled size would hold many millions.
+ROWS_PER_TASK = 500_000
+
 
 def resolve_threads(nodes: DataFrame) -> DataFrame:
     """``nodes``: (comment_key, platform, native_comment_id, parent_id), one row
-    per comment, parent_id NULL for top-level comments. Returns
+    per comment, parent_id NULL for top-level comments; stored rows are best, as
+    they are read several times. Returns
     (comment_key, platform, native_comment_id, root_comment_id, depth, orphan)."""
-    ids = nodes.select("platform", F.col("native_comment_id").alias("parent_id")).where(
-        F.col("parent_id").isNotNull()).distinct().withColumn("_present", F.lit(True))
-    # Most comments have no parent; they stay out of the join, where they would share one key.
-    replies = nodes.where(F.col("parent_id").isNotNull()).join(ids, ["platform", "parent_id"], "left")
-    typed = replies.unionByName(nodes.where(F.col("parent_id").isNull()).withColumn("_present", F.lit(None)))
-    top = F.col("parent_id").isNull() | F.col("_present").isNull()
-    state = typed.select(
+    is_reply = F.col("parent_id").isNotNull()
+    parts = nodes.count() // ROWS_PER_TASK + 1
+    parents = nodes.select("platform", F.col("native_comment_id").alias("anc"), is_reply.alias("a_reply")).repartition(
+        parts, "platform", "anc")
+    replies = nodes.where(is_reply).select("comment_key", "platform", "native_comment_id", F.col("parent_id").alias("anc"))
+    linked = replies.repartition(parts, "platform", "anc").join(parents, ["platform", "anc"], "left")
+    # A reply to a top-level comment is resolved, and so is one whose parent is missing: it is its own root.
+    orphan, done = F.col("a_reply").isNull(), ~F.coalesce(F.col("a_reply"), F.lit(False))
+    state = linked.select(
         "comment_key", "platform", "native_comment_id",
-        F.when(top, F.lit(None)).otherwise(F.col("parent_id")).alias("anc"),
-        F.when(top, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("d"),
-        F.when(top, F.col("native_comment_id")).alias("root"),
-        F.when(top, F.lit(0)).cast("long").alias("depth"),
-        F.when(top, F.col("parent_id").isNotNull()).alias("orphan"),
-        top.alias("done")).checkpoint()
+        F.when(~done, F.col("anc")).alias("anc"),
+        F.when(orphan, 0).otherwise(1).cast("long").alias("d"),
+        F.when(orphan, F.col("native_comment_id")).when(done, F.col("anc")).alias("root"),
+        F.when(orphan, 0).when(done, 1).cast("long").alias("depth"),
+        F.when(done, orphan).alias("orphan"),
+        done.alias("done")).checkpoint()
 
     n_pending = state.where(~F.col("done")).count()
     while n_pending:
-        pending = state.where(~F.col("done"))
+        pending = state.where(~F.col("done")).repartition(parts, "platform", "anc")
         anc = state.select(
             "platform", F.col("native_comment_id").alias("anc"), F.col("anc").alias("a_anc"),
             F.col("d").alias("a_d"), F.col("root").alias("a_root"), F.col("depth").alias("a_depth"),
-            F.col("orphan").alias("a_orphan"), F.col("done").alias("a_done"))
+            F.col("orphan").alias("a_orphan"), F.col("done").alias("a_done")).repartition(parts, "platform", "anc")
         stepped = pending.join(anc, ["platform", "anc"], "left")
         resolved = F.coalesce(F.col("a_done"), F.lit(False))
         moved = stepped.select(
@@ -62,11 +70,14 @@ def resolve_threads(nodes: DataFrame) -> DataFrame:
             break  # no progress: only looping chains remain
         n_pending = still
 
-    return state.select(
+    top = nodes.where(~is_reply).select(
+        "comment_key", "platform", "native_comment_id", F.col("native_comment_id").alias("root_comment_id"),
+        F.lit(0).alias("depth"), F.lit(False).alias("orphan"))
+    return top.unionByName(state.select(
         "comment_key", "platform", "native_comment_id",
         F.when(F.col("done"), F.col("root")).alias("root_comment_id"),
         F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"),
-        F.coalesce(F.when(F.col("done"), F.col("orphan")), F.lit(False)).alias("orphan"))
+        F.coalesce(F.when(F.col("done"), F.col("orphan")), F.lit(False)).alias("orphan")))
 
 
 def thread_nodes(tt_comments: DataFrame, ig_comments: DataFrame) -> DataFrame:

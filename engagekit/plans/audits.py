@@ -49,7 +49,8 @@ def account_follower_churn_alerts(spark: SparkSession, tables_dir: str, max_drop
 def reply_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Root comment and depth of every comment's reply chain."""
     t = Tables(spark, tables_dir)
-    return threads.resolve_threads(threads.thread_nodes(t.tt_comments, t.ig_comments))
+    nodes = threads.thread_nodes(t.tt_comments, t.ig_comments).drop("post_key")
+    return threads.resolve_threads(nodes.checkpoint())
 
 
 def post_reply_depth_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,6 +49,20 @@ def test_threads_match_brute_force(spark):
     assert got == brute_force(nodes)
 
 
+def test_only_replies_are_followed_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(threads, "ROWS_PER_TASK", 500)
+    nodes = spark.range(4000).select(
+        F.concat(F.lit("k"), "id").alias("comment_key"), F.lit("tiktok").alias("platform"),
+        F.col("id").cast("string").alias("native_comment_id"),
+        F.when((F.col("id") > 0) & (F.col("id") < 20), (F.col("id") - 1).cast("string")).alias("parent_id"))
+    stored, store = [], type(nodes).checkpoint
+    monkeypatch.setattr(type(nodes), "checkpoint", lambda df, *a: stored.append(store(df, *a)) or stored[-1])
+    resolved = threads.resolve_threads(nodes)
+    assert {r.comment_key: r.depth for r in resolved.collect()} == {f"k{i}": i if i < 20 else 0 for i in range(4000)}
+    assert [df.count() for df in stored] == [19] * len(stored)
+    assert stored[0].rdd.getNumPartitions() == 4000 // 500 + 1
+
+
 def test_depth_summary_counts_every_comment_once(spark, small):
     from engagekit.plans.context import Tables
     t = Tables(spark, small)
