@@ -56,7 +56,7 @@ def reply_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_reply_depth_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per post: comments at each reply depth and those under a missing parent."""
     t = Tables(spark, tables_dir)
-    nodes = threads.thread_nodes(t.tt_comments, t.ig_comments)
+    nodes = threads.thread_nodes(t.tt_comments, t.ig_comments).checkpoint()
     return threads.reply_depth_summary(threads.resolve_threads(nodes), nodes)
 
 
