@@ -46,14 +46,20 @@ def newest_first(table: str) -> list[Column]:
 
 
 def differences(before: DataFrame, after: DataFrame, keys: list[str]) -> tuple[int, int, int]:
-    """Rows added, removed and changed between two states of the same parts."""
+    """Rows added, removed and changed between two states of the same parts.
+
+    Keys and rows are compared by 16-byte digests, so that texts and links aren't shuffled."""
+    exact = {name: "yyyy-MM-dd'T'HH:mm:ss.SSSSSS" for name in ("timestampFormat", "timestampNTZFormat")}
+
+    def digest(columns: list[str]) -> Column:
+        return F.unhex(F.md5(F.to_json(F.struct(*columns), exact)))
+
     def packed(df: DataFrame, name: str) -> DataFrame:
-        rest = [c for c in df.columns if c not in keys]
-        return df.select(F.to_json(F.struct(*keys)).alias("key"), F.struct(*rest, F.lit(1).alias("present")).alias(name))
+        return df.select(digest(keys).alias("key"), digest([c for c in df.columns if c not in keys]).alias(name))
 
-    old, new = F.col("old").isNotNull(), F.col("new").isNotNull()
+    old, new = F.col("old"), F.col("new")
     return tuple(packed(before, "old").join(packed(after, "new"), "key", "full").agg(
-        F.count_if(~old), F.count_if(~new), F.count_if(old & new & ~F.col("old").eqNullSafe(F.col("new")))).first())
+        F.count_if(old.isNull()), F.count_if(new.isNull()), F.count_if(old != new)).first())
 
 
 class PartedGold:
@@ -83,8 +89,7 @@ class PartedGold:
     def _store(self, name: str, rows: DataFrame) -> None:
         schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         self.tables[name] = PartedTable(self.spark, f"{self.root}/{name}", schema)
-        rows = rows.withColumn("part", part_of(name)).checkpoint()
-        self.tables[name].replace(rows, [r.part for r in rows.select("part").distinct().collect()])
+        self.tables[name].replace(rows.withColumn("part", part_of(name)))
 
     def update(self, loaded: DataFrame, rescored: DataFrame, scores: DataFrame) -> dict[str, tuple[int, int, int]]:
         """Bring in newly ``loaded`` bronze rows and comments whose score changed (``rescored``: comment_key).
@@ -116,9 +121,8 @@ class PartedGold:
         return changed
 
     def _replaced(self, name: str, before: DataFrame, after: DataFrame, parts: set[str]) -> tuple[int, int, int]:
-        after = after.checkpoint()
         self.tables[name].replace(after.withColumn("part", part_of(name)), parts)
-        return differences(before, after, KEYS[name])
+        return differences(before, self.tables[name].read(parts), KEYS[name])  # ``before`` reads files that stay
 
 
 def load_and_update(house: Warehouse, gold: PartedGold, landing: DataFrame, scorer: Scorer, now: str) -> DataFrame:

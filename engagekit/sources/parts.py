@@ -43,9 +43,12 @@ class PartedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def replace(self, rows: DataFrame, parts: Collection[str]) -> None:
-        """Let ``rows``, which have a ``part`` column, take the place of everything in ``parts``."""
+    def replace(self, rows: DataFrame, parts: Collection[str] | None = None) -> None:
+        """Let ``rows``, which have a ``part`` column, take the place of everything in ``parts``, by default in those they fill."""
         change = f"{self.path}/{len(list_children(self.spark, self.path)) + 1:08d}"
         # Small parts get one file, and Spark splits large ones.
         rows.hint("rebalance", "part").write.partitionBy("part").parquet(f"{change}/rows")
+        if parts is None:
+            filled = list_children(self.spark, f"{change}/rows")
+            parts = [name.removeprefix("part=") for name in filled if name.startswith("part=")]
         self.spark.createDataFrame([(part,) for part in sorted(parts)], "value string").coalesce(1).write.text(f"{change}/parts")

@@ -6,7 +6,7 @@ import pytest
 
 from engagekit.plans.context import Tables
 from engagekit.plans.refresh import GOLD_TABLES, build_gold
-from engagekit.plans.touched import PartedGold, load_and_update
+from engagekit.plans.touched import PartedGold, differences, load_and_update
 from engagekit.plans.warehouse import Warehouse
 from engagekit.sources.gold import gold_table
 from engagekit.sources.tables import table_path
@@ -33,3 +33,27 @@ def test_update_equals_a_full_build(spark, scratch, request, tables):
 
     again = load_and_update(house, gold, t.landing, t.scorer, "2025-07-13 00:00:00").collect()
     assert all((r.added_rows, r.removed_rows, r.changed_rows) == (0, 0, 0) for r in again)
+
+
+def test_building_stores_each_row_once(spark, scratch, small, monkeypatch):
+    t = Tables(spark, small)
+    stored, store = [], type(t.bronze).checkpoint
+    monkeypatch.setattr(type(t.bronze), "checkpoint", lambda df, *a: stored.append(df.columns) or store(df, *a))
+    gold = PartedGold(spark, scratch)
+    gold.build(t.bronze, t.cache)
+    assert stored == []
+    assert gold.tables["fct_social_posts"].read().count() == t.posts.count()
+
+
+def test_differences_see_every_change(spark):
+    schema = "k string, seen timestamp_ntz, a string, b string"
+    rows = [("same", "2025-01-01 00:00:00.000001", None, "x"), ("time", "2025-01-01 00:00:00.000001", None, "x"),
+            ("moved", None, None, "x"), ("gone", None, None, None)]
+    now = [rows[0], ("time", "2025-01-01 00:00:00.000002", None, "x"), ("moved", None, "x", None), ("new", None, None, None),
+           ("newer", None, None, None)]
+
+    def table(rows):
+        return spark.createDataFrame(rows, schema.replace("timestamp_ntz", "string")).selectExpr(
+            "k", "cast(seen as timestamp_ntz) seen", "a", "b")
+
+    assert differences(table(rows), table(now), ["k"]) == (2, 1, 2)
