@@ -28,7 +28,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +43,8 @@ CLASSES = 3 + SINGLE + BANDS
 HASHED, OWN_ROWS = 1 << 13, 256
 #: Most weights for halves of classes; small corpora have fewer.
 MOST_WEIGHTS = 1 << 21
-#: Rows of weights whose gradients are summed together.
-SUMMED = 512
+#: Pairs of classes counted together, those that share a row of weights next to each other.
+COUNTED = 512
 END_WORD, START_WORD = np.uint64(0), np.uint64(1)
 #: Most words whose counts are sent to every task; the counts of others are joined.
 MOST_WORDS = 1 << 19
@@ -201,25 +200,36 @@ def _chance(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-odds))
 
 
-def count_features(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(name, at, sums): what followed every feature in all texts, in parts.
+def _rows_of_pairs(before: np.ndarray | int) -> np.ndarray:
+    """The hashed weight row of ``before`` with each last class."""
+    pair = np.asarray(before, dtype=np.uint64)[..., None] * np.uint64(CLASSES) + np.arange(CLASSES, dtype=np.uint64)
+    return (mix(pair + np.uint64(1)) % np.uint64(HASHED)).astype(np.int64)
 
-    ``classes``: for each class two tokens back, how often each class follows each last class. ``words``: for
-    each class of several words, which classes follow their rows and stand before them. ``halves``: how often a
-    last word was followed by the upper half, how often its class would expect it, and the number of both halves.
-    As many tasks as the cluster has cores read the texts, so what they send doesn't grow with the corpus.
+
+def _pairs_by_row() -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a class and the one after it in the order of their weight rows, and those rows."""
+    rows = _rows_of_pairs(np.arange(CLASSES)).reshape(-1)
+    pairs = np.argsort(rows, kind="stable")
+    return pairs, rows[pairs]
+
+
+def feature_parts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(name, at, cells, sums): what followed every feature in the texts of each task.
+
+    ``cells`` marks which counts of a part aren't zero and ``sums`` holds only those, so a task sends no more
+    than its texts gave.
     """
     size = vocabulary.weights
-    spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast(vocabulary)
+    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, words = np.zeros(CLASSES ** 3), np.zeros((BANDS + 1, 2, OWN_ROWS, CLASSES))
         halves = np.zeros((size, 3))
+        place_of_pair = np.argsort(_pairs_by_row()[0])
         for whole in batches:
             for batch in text_slices(whole, "text"):
                 p = _passage(*_tokens(batch["text"]), sent.value)
-                np.add.at(classes, (p.before * CLASSES + p.last) * CLASSES + p.classes, 1.0)
+                np.add.at(classes, place_of_pair[p.before * CLASSES + p.last] * CLASSES + p.classes, 1.0)
                 own = p.row >= 0
                 place = p.row[own] // OWN_ROWS * 2 * OWN_ROWS + p.row[own] % OWN_ROWS
                 np.add.at(words.reshape(-1), place * CLASSES + p.classes[own], 1.0)
@@ -229,28 +239,39 @@ def count_features(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                     np.add.at(halves.reshape(-1), slots, above.astype(float))
                     np.add.at(halves.reshape(-1), slots + 1, sent.value.shares[middle])
                     np.add.at(halves.reshape(-1), slots + 2, 1.0)
-        for name, sums in (("classes", classes.reshape(CLASSES, -1)), ("words", words.reshape(BANDS + 1, -1)),
-                           ("halves", halves.reshape(size >> 13, -1))):
+        for name, sums in (("classes", classes.reshape(-1, COUNTED * CLASSES)), ("words", words.reshape(BANDS + 1, -1)),
+                           ("halves", halves.reshape(size >> 13, -1, 3))):
             for at, part in enumerate(sums):
-                if part.any():
-                    yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([at]), pa.array([part.tobytes()])],
-                                                     ["name", "at", "sums"])
+                part = part.T.reshape(-1)  # numbers of a kind compress better together
+                held = part != 0
+                if held.any():
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([name]), pa.array([at]), pa.array([np.packbits(held).tobytes()]),
+                         pa.array([part[held].astype(np.float32).tobytes()])], ["name", "at", "cells", "sums"])
 
-    def added(parts: pd.DataFrame) -> pd.DataFrame:
-        total = np.frombuffer(parts["sums"].iloc[0]).copy()
-        for part in parts["sums"].iloc[1:]:
-            total += np.frombuffer(part)
-        return pd.DataFrame({"name": parts["name"].iloc[:1], "at": parts["at"].iloc[:1], "sums": [total.tobytes()]})
+    return docs.select("text").mapInArrow(run, "name string, at long, cells binary, sums binary")
 
-    kind = "name string, at long, sums binary"
-    return docs.select("text").coalesce(spark.sparkContext.defaultParallelism).mapInArrow(run, kind).groupBy(
-        "name", "at").applyInPandas(added, kind)
 
+def count_features(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(name, at, sums): what followed every feature in all texts, in parts.
 
-def _rows_of_pairs(before: np.ndarray | int) -> np.ndarray:
-    """The hashed weight row of ``before`` with each last class."""
-    pair = np.asarray(before, dtype=np.uint64)[..., None] * np.uint64(CLASSES) + np.arange(CLASSES, dtype=np.uint64)
-    return (mix(pair + np.uint64(1)) % np.uint64(HASHED)).astype(np.int64)
+    ``classes``: for pairs of classes that share weights, how often each class follows them. ``words``: for
+    each class of several words, which classes follow their rows and stand before them. ``halves``: how often a
+    last word was followed by the upper half, how often its class would expect it, and the number of both halves.
+    """
+    def added(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One running total for each part, however many tasks sent theirs.
+        totals: dict[tuple[str, int], np.ndarray] = {}
+        for name, at, cells, sums in (row for part in parts for row in part.itertuples(index=False)):
+            held = np.unpackbits(np.frombuffer(cells, np.uint8)).view(bool)
+            if (name, at) not in totals:
+                totals[name, at] = np.zeros(len(held))
+            totals[name, at][held] += np.frombuffer(sums, np.float32)
+        for (name, at), total in totals.items():
+            yield pd.DataFrame({"name": [name], "at": [at], "sums": [total.tobytes()]})
+
+    return feature_parts(docs, vocabulary).repartition("name", "at").mapInPandas(
+        added, "name string, at long, sums binary")
 
 
 @dataclass
@@ -268,11 +289,40 @@ class ClassModel:
         return logits - top - np.log(np.exp(logits - top).sum(axis=1, keepdims=True))
 
 
-def _summed(parts: pd.DataFrame) -> pd.DataFrame:
-    """The gradients of the same rows of weights from all tasks, added up."""
-    sums = {c: [np.sum([np.frombuffer(p, np.float32) for p in parts[c]], axis=0, dtype=float).astype(np.float32).tobytes()]
-            for c in ("seen", "expected")}
-    return pd.DataFrame({"name": parts["name"].iloc[:1].tolist(), "row": parts["row"].iloc[:1].tolist()} | sums)
+def _class_sums(counts: DataFrame, model: ClassModel | None) -> ClassModel:
+    """How often each weight's feature and class were seen together, or ``model`` expects them to be.
+
+    Pairs of classes are counted beside those that share their weights, so tasks send each row of weights about once.
+    """
+    sent = counts.sparkSession.sparkContext.broadcast(model)
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, (pairs, rows) = sent.value, _pairs_by_row()
+        last_sums, before_sums = np.zeros((CLASSES, CLASSES)), np.zeros((CLASSES, CLASSES))
+        for at, cells in (row for part in parts for row in part[["at", "sums"]].itertuples(index=False)):
+            own = slice(at * COUNTED, (at + 1) * COUNTED)
+            (before, last), row = np.divmod(pairs[own], CLASSES), rows[own]
+            found = np.frombuffer(cells).reshape(COUNTED, CLASSES)
+            if now is not None:
+                logits = now.last[last] + now.before[before] + now.pair[row]
+                chance = np.exp(logits - logits.max(axis=1, keepdims=True))
+                found = chance / chance.sum(axis=1, keepdims=True) * found.sum(axis=1, keepdims=True)
+            np.add.at(last_sums, last, found)
+            np.add.at(before_sums, before, found)
+            pair_sums = np.zeros((row[-1] + 1 - row[0], CLASSES))
+            np.add.at(pair_sums, row - row[0], found)
+            yield pd.DataFrame({"name": ["pair"], "row": row[:1], "sums": [pair_sums.astype(np.float32).tobytes()]})
+        for name, sums in (("last", last_sums), ("before", before_sums)):
+            if sums.any():
+                yield pd.DataFrame({"name": [name], "row": [0], "sums": [sums.astype(np.float32).tobytes()]})
+
+    found = counts.filter("name = 'classes'").mapInPandas(run, "name string, row long, sums binary").toPandas()
+    sent.destroy()
+    total = ClassModel(np.zeros((CLASSES, CLASSES)), np.zeros((CLASSES, CLASSES)), np.zeros((HASHED, CLASSES)))
+    for name, row, sums in found.itertuples(index=False):
+        part = np.frombuffer(sums, np.float32).reshape(-1, CLASSES)
+        getattr(total, name)[row:row + len(part)] += part
+    return total
 
 
 def train_classes(counts: DataFrame, vocabulary: Vocabulary, rounds: int = 12, prior: float = 2.0) -> ClassModel:
@@ -285,36 +335,12 @@ def train_classes(counts: DataFrame, vocabulary: Vocabulary, rounds: int = 12, p
     without_words = np.bincount(vocabulary.classes, minlength=CLASSES) == 0
     without_words[RARE] = False
     model.last[:, without_words] = -50
+    seen = _class_sums(counts, None)
     for _ in range(rounds):
-        sent = counts.sparkSession.sparkContext.broadcast(model)
-
-        def run(parts: Iterator[pd.DataFrame], sent: Broadcast = sent) -> Iterator[pd.DataFrame]:
-            now = sent.value
-            sums = [ClassModel(*(np.zeros_like(w) for w in (now.last, now.before, now.pair))) for _ in range(2)]
-            for part in parts:
-                for before, cells in zip(part["at"], part["sums"], strict=True):
-                    seen = np.frombuffer(cells).reshape(CLASSES, CLASSES)
-                    expected = np.exp(now.log_probability(before)) * seen.sum(axis=1, keepdims=True)
-                    for total, found in zip(sums, (seen, expected), strict=True):
-                        total.last += found
-                        total.before[before] += found.sum(axis=0)
-                        np.add.at(total.pair, _rows_of_pairs(before), found)
-            for name in ("last", "before", "pair"):
-                seen, expected = (getattr(total, name) for total in sums)
-                for row in range(0, len(seen), SUMMED):
-                    yield pd.DataFrame({"name": [name], "row": [row]} | {
-                        column: [total[row:row + SUMMED].astype(np.float32).tobytes()]
-                        for column, total in (("seen", seen), ("expected", expected))})
-
-        kind = "name string, row long, seen binary, expected binary"
-        found = counts.filter("name = 'classes'").mapInPandas(run, kind).groupBy("name", "row").applyInPandas(
-            _summed, kind).toPandas()
-        sent.destroy()
-        moved = {name: getattr(model, name).copy() for name in ("last", "before", "pair")}
-        for name, row, *sums in found.itertuples(index=False):
-            seen, expected = (np.frombuffer(s, np.float32).reshape(-1, CLASSES) for s in sums)
-            moved[name][row:row + SUMMED] += (seen - expected) / (np.maximum(seen, expected) + prior) / 3
-        model = ClassModel(**moved)
+        expected = _class_sums(counts, model)
+        for name in ("last", "before", "pair"):
+            was, would = getattr(seen, name), getattr(expected, name)
+            getattr(model, name)[:] += (was - would) / (np.maximum(was, would) + prior) / 3
     return model
 
 
@@ -363,7 +389,7 @@ def train_words(counts: DataFrame, vocabulary: Vocabulary, model: ClassModel, ro
                     weights += np.log((seen + 1e-9) / (expected + 1e-9))
                 weights = np.stack([weights, np.log(np.exp(weights) @ chance.T)])
             else:
-                above, expected, n = np.frombuffer(sums).reshape(-1, 3).T
+                above, expected, n = np.frombuffer(sums).reshape(3, -1)
                 share = np.where(n > 0, expected / np.maximum(n, 1), 0.5)
                 below = n - above + half_prior * (1 - share)
                 weights = np.log((above + half_prior * share) / below * (1 - share) / share)
@@ -384,7 +410,7 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
     training = training.select("text")
     counts = written(count_words(training), "language_model_words")
     vocabulary = frequent_words(counts)
-    features = written(count_features(training, vocabulary).repartition(8, "at"), "language_model_features")
+    features = written(count_features(training, vocabulary), "language_model_features")
     model = train_words(features, vocabulary, train_classes(features, vocabulary))
     sent = docs.sparkSession.sparkContext.broadcast(model)
     base = np.log10(vocabulary.counts + 0.5)

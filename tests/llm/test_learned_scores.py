@@ -113,6 +113,33 @@ def test_probabilities_of_all_next_words_sum_to_one(spark):
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_texts_are_counted_where_they_lie(spark):
+    training = spark.createDataFrame(word_pairs(300, 60, 3), "id long, text string")
+    found = language_model.frequent_words(language_model.count_words(training))
+    parts = 3 * spark.sparkContext.defaultParallelism
+    spark.sparkContext.setJobGroup("counted features", "tasks follow the texts, not the cores")
+    spread = language_model.count_features(training.repartition(parts), found).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("counted features")
+              for s in tracker.getJobInfo(job).stageIds]
+    assert sum(s.numTasks == parts for s in stages if s) >= 1
+    together = {(r.name, r.at): np.frombuffer(r.sums) for r in
+                language_model.count_features(training.coalesce(1), found).collect()}
+    assert len(spread) == len(together)
+    for r in spread:
+        np.testing.assert_allclose(np.frombuffer(r.sums), together[r.name, r.at], rtol=1e-5)
+
+
+def test_counts_sent_for_few_texts_are_few(spark):
+    sizes = []
+    for texts in (5, 50):
+        training = spark.createDataFrame(word_pairs(1000, texts, 3), "id long, text string").coalesce(1)
+        found = language_model.frequent_words(language_model.count_words(training))
+        sizes.append(sum(len(r.sums) for r in language_model.feature_parts(training, found).collect()))
+    assert 3 * sizes[0] < sizes[1] < 500_000
+
+
 def test_likelihoods_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "r", 1), (1, "a b", "r", 1), (1, "a b", "r", 1), (2, "", "r", 1)], SCHEMA)
     docs = docs.select("id", "text")
